@@ -79,3 +79,15 @@ def clock(as_of) -> Column:
     """A zone-less timestamp literal for a run's clock (string or datetime)."""
     text = as_of.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(as_of, "strftime") else str(as_of)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def ntz_micros(col: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the
+    session time zone; used to order or range over event times numerically."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _c(col))
+
+
+def strip_space(col: str | Column) -> Column:
+    """The value without leading and trailing white space of any kind."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import reports
+from bankflow.operators import activity, quality, reports
 from bankflow.sources.tables import BankTables
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -70,3 +70,119 @@ def user_monitoring(spark: SparkSession, base: str) -> DataFrame:
 def customer_retention_risk(spark: SparkSession, base: str,
                             as_of=SNAPSHOT_AS_OF) -> DataFrame:
     return reports.customer_retention_risk(_t(spark, base).users, as_of)
+
+
+# Activity reports.
+
+def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return activity.customer_360(t.users, t.cards, t.card_transactions, t.blocked_users,
+                                 t.fraud_detection)
+
+
+def card_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    return activity.card_activity_summary(_t(spark, base).card_transactions)
+
+
+def turnover_by_period(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return activity.turnover_reports(_t(spark, base).card_transactions, as_of)
+
+
+def generate_report(spark: SparkSession, base: str, report_type: str = "daily",
+                    as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return activity.generate_report(_t(spark, base).card_transactions, report_type, as_of)
+
+
+def payment_collection_forecast(spark: SparkSession, base: str,
+                                as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return activity.payment_collection_forecast(t.scheduled_payments, t.cards, as_of)
+
+
+def loan_exposure_by_user(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return activity.loan_exposure_by_user(t.scheduled_payments, t.users, as_of)
+
+
+def dormant_balances(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return activity.dormant_balances(t.users, t.cards, as_of)
+
+
+def top_receivers(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return activity.top_receivers(_t(spark, base).card_transactions, k)
+
+
+def transfer_corridors(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return activity.transfer_corridors(t.card_transactions, t.cards)
+
+
+def rolling_7day_card_spend(spark: SparkSession, base: str) -> DataFrame:
+    return activity.rolling_7day_card_spend(_t(spark, base).card_transactions)
+
+
+def user_daily_spend(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return activity.user_daily_spend(t.card_transactions, t.cards)
+
+
+def log_event_summary(spark: SparkSession, base: str) -> DataFrame:
+    return activity.log_event_summary(_t(spark, base).logs)
+
+
+def active_cards(spark: SparkSession, base: str) -> DataFrame:
+    return activity.active_cards(_t(spark, base).cards)
+
+
+def refresh_last_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return activity.refresh_last_activity(t.users, t.cards, t.card_transactions)
+
+
+# Data-quality checks.
+
+def normalize_phones(spark: SparkSession, base: str) -> DataFrame:
+    return quality.normalize_phones(_t(spark, base).users)
+
+
+def transaction_feed_quality(spark: SparkSession, base: str) -> DataFrame:
+    return quality.transaction_feed_quality(_t(spark, base).card_transactions)
+
+
+def referential_integrity_check(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    names = {src for _, src, _, _, _ in quality.REFERENCE_CHECKS}
+    names |= {tgt for _, _, _, tgt, _ in quality.REFERENCE_CHECKS}
+    return quality.referential_integrity_check({n: t.table(n) for n in names})
+
+
+def total_balance_drift(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return quality.total_balance_drift(t.users, t.cards)
+
+
+def vip_flag_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return quality.vip_flag_mismatch(t.users, t.vip_users)
+
+
+def alert_flag_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return quality.alert_flag_mismatch(t.card_transactions, t.fraud_detection)
+
+
+def duplicate_emails(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_emails(_t(spark, base).users)
+
+
+def card_number_check(spark: SparkSession, base: str) -> DataFrame:
+    return quality.card_number_check(_t(spark, base).cards)
+
+
+def parse_log_messages(spark: SparkSession, base: str) -> DataFrame:
+    return quality.parse_log_messages(_t(spark, base).logs)
+
+
+def detect_request_retries(spark: SparkSession, base: str) -> DataFrame:
+    return quality.detect_request_retries(_t(spark, base).operation_requests)
