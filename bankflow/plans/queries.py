@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import activity, quality, reports
+from bankflow.operators import activity, quality, reports, rules
 from bankflow.sources.tables import BankTables
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -186,3 +186,56 @@ def parse_log_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def detect_request_retries(spark: SparkSession, base: str) -> DataFrame:
     return quality.detect_request_retries(_t(spark, base).operation_requests)
+
+
+# Rules.
+
+def refresh_total_balances(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.refresh_total_balances(t.users, t.cards)
+
+
+def block_over_limit(spark: SparkSession, base: str) -> DataFrame:
+    return rules.block_over_limit(_t(spark, base).cards)
+
+
+def flag_large_transactions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.flag_large_transactions(t.card_transactions, t.cards)
+
+
+def promote_vips(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.promote_vips(t.users, t.vip_users)
+
+
+def welcome_logs(spark: SparkSession, base: str) -> DataFrame:
+    return rules.welcome_logs(_t(spark, base).users)
+
+
+def velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.velocity_alerts(t.card_transactions, t.cards)
+
+
+def savings_sweep(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.savings_sweep(t.card_transactions, t.cards)
+
+
+def audit_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    return rules.audit_status_changes(_t(spark, base).card_transactions)
+
+
+def anomalous_activity(spark: SparkSession, base: str) -> DataFrame:
+    return rules.anomalous_activity(_t(spark, base).card_transactions)
+
+
+def apply_card_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.apply_card_changes(t.cards, t.card_changes)
+
+
+def refresh_customer_state(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rules.customer_state(t.users, t.cards, t.vip_users)
