@@ -241,7 +241,7 @@ s AS (SELECT user_id, arg_min(id, (created_at, id)) AS savings_card_id FROM card
       WHERE lower(trim(card_type)) = 'savings' AND NOT coalesce(is_blocked, false)
         AND user_id IS NOT NULL GROUP BY user_id)
 SELECT t.id AS transaction_id, t.from_card_id, s.savings_card_id,
-       CAST(trunc(t.amount * 5 / 100) AS BIGINT) AS sweep_amount
+       CAST((t.amount * 5) // 100 AS BIGINT) AS sweep_amount
 FROM current_tx t JOIN cards c ON t.from_card_id = c.id JOIN s ON s.user_id = c.user_id
 WHERE t.status = 'success' AND t.transaction_type = 'transfer' AND t.amount IS NOT NULL
 """

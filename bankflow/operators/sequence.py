@@ -58,3 +58,31 @@ def sequence_blocks(df: DataFrame, key: str, order: list[str], context: int,
 def block_window(key: str) -> Window:
     """The window spec to use over the output of ``sequence_blocks``."""
     return Window.partitionBy(key, "_block").orderBy("_seq")
+
+
+def bucketed_prefix(df: DataFrame, key: str, order: list[str], value: str,
+                    bucket: str) -> DataFrame:
+    """Exclusive running sum of ``value`` per ``key`` in ``order``, and its running max.
+
+    Adds ``_before`` (sum of ``value`` over the key's earlier rows) and
+    ``_before_max`` (the largest ``_before`` of this row and all earlier rows). The
+    windows run per (key, bucket) - ``bucket`` must be monotone in ``order`` - and
+    per key over one row per bucket, so a hot key is spread over its buckets.
+    """
+    local = Window.partitionBy(key, bucket).orderBy(*order)
+    with_local = (df.withColumn("_lb", F.coalesce(
+        F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_lm", F.max("_lb").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+    per_bucket = with_local.groupBy(key, bucket).agg(
+        F.sum(value).alias("_bs"), F.max("_lb").alias("_bm"))
+    across = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        key, bucket, F.coalesce(F.sum("_bs").over(across), F.lit(0)).alias("_off"),
+        "_bm")
+    offsets = offsets.withColumn(
+        "_prev_max", F.max(F.col("_off") + F.col("_bm")).over(
+            Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)))
+    return (with_local.join(offsets.select(key, bucket, "_off", "_prev_max"), [key, bucket])
+            .withColumn("_before", F.col("_off") + F.col("_lb"))
+            .withColumn("_before_max", F.greatest(F.col("_prev_max"), F.col("_off") + F.col("_lm")))
+            .drop("_lb", "_lm", "_off", "_prev_max"))

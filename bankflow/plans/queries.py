@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import activity, quality, reports, rules
+from bankflow.operators import activity, operations, quality, reports, rules
 from bankflow.sources.tables import BankTables
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -239,3 +239,31 @@ def apply_card_changes(spark: SparkSession, base: str) -> DataFrame:
 def refresh_customer_state(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rules.customer_state(t.users, t.cards, t.vip_users)
+
+
+# Bulk operations (the result of each; jobs also write the changed tables).
+
+def emergency_block(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return operations.emergency_block(t.service_requests, t.cards).result
+
+
+def apply_loans(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return operations.apply_loans(t.service_requests, t.cards).result
+
+
+def transfer_to_heirs(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return operations.transfer_to_heirs(t.service_requests, t.users, t.cards).result
+
+
+def apply_cashback(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return operations.apply_cashback(t.cashback_requests, t.card_transactions, t.cards,
+                                     t.logs).result
+
+
+def cashback_campaign(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return operations.cashback_campaign(t.card_transactions, t.cards, t.logs, as_of).result
