@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import activity, operations, quality, reports, rules
+from bankflow.operators import activity, operations, quality, reports, rules, settlement
 from bankflow.sources.tables import BankTables
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -267,3 +267,40 @@ def apply_cashback(spark: SparkSession, base: str) -> DataFrame:
 def cashback_campaign(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     t = _t(spark, base)
     return operations.cashback_campaign(t.card_transactions, t.cards, t.logs, as_of).result
+
+
+# Ordered settlement.
+
+def settle_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.settle_transfers(t.operation_requests, t.cards, t.card_transactions).result
+
+
+def verified_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.verified_transfers(t.operation_requests, t.cards,
+                                         t.card_transactions).result
+
+
+def settle_atm(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.settle_atm(t.operation_requests, t.cards, t.card_transactions).result
+
+
+def settle_operation_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.settle_operation_requests(t.operation_requests, t.cards,
+                                                t.card_transactions).result
+
+
+def process_scheduled_payments(spark: SparkSession, base: str,
+                               as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.process_scheduled_payments(t.scheduled_payments, t.cards,
+                                                 t.card_transactions, as_of).result
+
+
+def daily_close(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return settlement.daily_close(t.scheduled_payments, t.cards, t.card_transactions,
+                                  as_of).result
