@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import activity, operations, quality, reports, rules, settlement
+from pyspark.sql import functions as F
+
+from bankflow.operators import (activity, approx, operations, quality, reports, rules,
+                                settlement, synthetic)
 from bankflow.sources.tables import BankTables
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -304,3 +307,47 @@ def daily_close(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFra
     t = _t(spark, base)
     return settlement.daily_close(t.scheduled_payments, t.cards, t.card_transactions,
                                   as_of).result
+
+
+# Synthetic data, sized by the given tables.
+
+GENERATOR_SEED = 20260701
+
+
+def generate_cards(spark: SparkSession, base: str, seed: int = GENERATOR_SEED,
+                   as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return synthetic.generate_cards(_t(spark, base).users, seed, as_of)
+
+
+def generate_scheduled_payments(spark: SparkSession, base: str, n_per_card: int = 1,
+                                seed: int = GENERATOR_SEED, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return synthetic.generate_scheduled_payments(_t(spark, base).cards, n_per_card, seed, as_of)
+
+
+def generate_bank_dataset(spark: SparkSession, base: str, seed: int = GENERATOR_SEED,
+                          as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """A synthetic bank with as many customers as the given users table; returns the
+    generated cards (the largest generated table) joined to their owners' names."""
+    n = _t(spark, base).users.count()
+    bank = synthetic.generate_bank(spark, n, seed, as_of)
+    return bank["cards"].join(bank["users"].select(F.col("id").alias("user_id"), "name"),
+                              "user_id")
+
+
+# Approximate analytics and sampling.
+
+def approx_daily_active_cards(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_active_cards(_t(spark, base).card_transactions)
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_amount_quantiles(_t(spark, base).card_transactions)
+
+
+def approx_top_receivers(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_receivers(_t(spark, base).card_transactions)
+
+
+def audit_sample(spark: SparkSession, base: str, fraction: float = 0.01,
+                 seed: int = 7) -> DataFrame:
+    return approx.audit_sample(_t(spark, base).card_transactions, fraction, seed)
