@@ -373,3 +373,47 @@ SELECT u.id, CAST(coalesce(c.s, 0) AS BIGINT) AS total_balance,
 FROM users u LEFT JOIN c ON c.user_id = u.id
 """
 
+
+
+def card_sessions(transactions: DataFrame, policy: Policy = DEFAULT_POLICY,
+                  block_rows: int = 1 << 16) -> DataFrame:
+    """Bursts of each card's activity separated by more than the session gap.
+
+    Takes one row per transaction. The previous transaction comes from a skew-safe
+    ordered layout; session numbers are a running count of session starts, summed per
+    day bucket plus offsets, so no card is processed in one window partition.
+    """
+    from bankflow.operators.sequence import bucketed_prefix
+
+    rows = sequence_blocks(transactions.select("id", "from_card_id", "amount", "created_at"),
+                           "from_card_id", ["created_at", "id"], 1, block_rows)
+    gap = F.expr(f"INTERVAL {policy.session_gap_seconds} SECONDS")
+    prev = F.lag("created_at").over(block_window("from_card_id"))
+    starts = (rows.withColumn("_prev", prev).where(~F.col("_context"))
+              .withColumn("_start", F.when(F.col("_prev").isNull()
+                                           | (F.col("created_at") - F.col("_prev") > gap), 1)
+                          .otherwise(0))
+              .withColumn("_day", F.to_date("created_at")))
+    numbered = bucketed_prefix(starts, "from_card_id", ["_seq"], "_start", "_day")
+    session = F.col("_before") + F.col("_start")
+    return (numbered.groupBy(F.col("from_card_id").alias("card_id"), session.alias("_s"))
+            .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("tx_count"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total_amount"))
+            .drop("_s"))
+
+
+CARD_SESSIONS_SQL = """
+WITH f AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY recorded_at) AS rn
+             FROM card_transactions) WHERE rn = 1),
+g AS (SELECT *, CASE WHEN lag(created_at) OVER w IS NULL
+                       OR created_at - lag(created_at) OVER w > INTERVAL 5 MINUTE THEN 1 ELSE 0 END
+                   AS st
+      FROM f WINDOW w AS (PARTITION BY from_card_id ORDER BY created_at, id)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY from_card_id ORDER BY created_at, id
+                              ROWS UNBOUNDED PRECEDING) AS sn FROM g)
+SELECT from_card_id AS card_id, min(created_at) AS session_start, max(created_at) AS session_end,
+       count(*) AS tx_count, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount
+FROM s GROUP BY from_card_id, sn
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bankflow.operators import (activity, approx, operations, quality, reports, rules,
                                 settlement, synthetic)
 from bankflow.sources.tables import BankTables
+from bankflow.streaming import rules as streams
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
 # the day's requests arrive after it. Every query that needs "now" takes ``as_of``
@@ -351,3 +352,43 @@ def approx_top_receivers(spark: SparkSession, base: str) -> DataFrame:
 def audit_sample(spark: SparkSession, base: str, fraction: float = 0.01,
                  seed: int = 7) -> DataFrame:
     return approx.audit_sample(_t(spark, base).card_transactions, fraction, seed)
+
+
+# Streams: each runs over the feed files in ``base`` until they are consumed and
+# returns the resulting table.
+
+def stream_large_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_large_transactions(spark, base, _t(spark, base).cards)
+
+
+def stream_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_velocity_alerts(spark, base, _t(spark, base).cards)
+
+
+def stream_anomalous_activity(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_anomalous_activity(spark, base)
+
+
+def fraud_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
+    return streams.fraud_monitor_stream(spark, base, _t(spark, base).cards)
+
+
+def stream_card_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_card_sessions(spark, base)
+
+
+def stream_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_daily_summary(spark, base)
+
+
+def stream_hourly_turnover(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_hourly_turnover(spark, base)
+
+
+def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_transaction_ingest(spark, base)
+
+
+def stream_card_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return streams.stream_card_changes(spark, base, t.cards, t.users)
