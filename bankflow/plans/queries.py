@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bankflow.operators import (activity, approx, operations, quality, reports, rules,
+from bankflow.operators import (activity, approx, graph, operations, quality, reports, rules,
                                 settlement, synthetic)
 from bankflow.sources.tables import BankTables
 from bankflow.streaming import rules as streams
@@ -392,3 +392,19 @@ def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
 def stream_card_changes(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return streams.stream_card_changes(spark, base, t.cards, t.users)
+
+
+# Graph analytics.
+
+def transfer_network_components(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return graph.transfer_network_components(t.card_transactions, t.cards)
+
+
+def funds_trace_from_flagged(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return graph.funds_trace_from_flagged(t.card_transactions, t.fraud_detection)
+
+
+def card_risk_rank(spark: SparkSession, base: str) -> DataFrame:
+    return graph.card_risk_rank(_t(spark, base).card_transactions)

@@ -41,16 +41,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming queries keep their
-    progress there. The folder must be on shared storage; it is never chosen here.
+    progress there. When the session names none, a folder under the SQL warehouse
+    (shared storage on a cluster) is used.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "before running iterative or streaming bank jobs")
+            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_bankflow_checkpoints"
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path
