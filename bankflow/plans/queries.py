@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bankflow.operators import (activity, approx, graph, operations, quality, reports, rules,
+from bankflow.operators import (activity, approx, graph, models, operations, quality, reports, rules,
                                 settlement, synthetic)
 from bankflow.sources.tables import BankTables
 from bankflow.streaming import rules as streams
@@ -408,3 +408,20 @@ def funds_trace_from_flagged(spark: SparkSession, base: str) -> DataFrame:
 
 def card_risk_rank(spark: SparkSession, base: str) -> DataFrame:
     return graph.card_risk_rank(_t(spark, base).card_transactions)
+
+
+# Models.
+
+def fraud_alert_classifier(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return models.fraud_alert_classifier(t.fraud_detection, t.card_transactions, t.cards).scores
+
+
+def payment_failure_model(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return models.payment_failure_model(t.scheduled_payments, t.cards).scores
+
+
+def customer_segments(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return models.customer_segments(t.users, t.cards, t.card_transactions)
