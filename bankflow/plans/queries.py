@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import (activity, approx, graph, models, operations, quality, reports, rules,
                                 settlement, synthetic)
-from bankflow.sources.tables import BankTables
+from bankflow.session import checkpoint_dir
+from bankflow.sources import ingest, store
+from bankflow.sources.tables import BankTables, table_path
 from bankflow.streaming import rules as streams
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
@@ -425,3 +427,22 @@ def payment_failure_model(spark: SparkSession, base: str) -> DataFrame:
 def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return models.customer_segments(t.users, t.cards, t.card_transactions)
+
+
+# Storage.
+
+def ingest_card_transactions(spark: SparkSession, base: str) -> DataFrame:
+    valid, _ = ingest.ingest_card_transactions(
+        ingest.read_feed_checked(spark, table_path(base, "card_transactions")))
+    return valid
+
+
+def publish_bank_snapshot(spark: SparkSession, base: str, version: str = "nightly",
+                          root: str | None = None) -> DataFrame:
+    """Publish the eight bank tables of ``base`` unchanged as a complete version under
+    ``root`` (default: ``snapshots`` in the session's checkpoint folder)."""
+    t = _t(spark, base)
+    names = ["users", "cards", "card_transactions", "scheduled_payments", "fraud_detection",
+             "blocked_users", "vip_users", "logs"]
+    root = root or checkpoint_dir(spark).rstrip("/") + "/snapshots"
+    return store.publish_snapshot(spark, {n: t.table(n) for n in names}, root, version)
