@@ -236,7 +236,7 @@ def _operation_requests(operation_requests: DataFrame, cards: DataFrame,
         reqs = reqs.where(~is_transfer)
     known = cards.select(F.col("id").alias("from_card_id"), F.lit(True).alias("_known"))
     reqs = reqs.join(known, "from_card_id", "left")
-    transfer = F.col("op") == "transfer"
+    transfer = F.coalesce(F.col("op") == "transfer", F.lit(False))
     bad_amount = F.col("amount").isNull() | (F.col("amount") <= 0)
     otp_bad = ((F.col("amount") >= policy.large_amount)
                & (F.col("otp_code").isNull() | F.col("expected_otp").isNull()

@@ -156,3 +156,11 @@ def test_collector_fills(spark):
     assert got == {1: "completed", 2: "completed", 3: "failed"}
     bal = {r.id: (r.balance, r.is_blocked) for r in change.tables["cards"].collect()}
     assert bal[1] == (2000, True) and bal[32] == (5000, False)
+
+
+def test_unknown_or_missing_operation_is_bad_type(spark):
+    reqs = _requests(spark, [(1, HOUR, None, 20, None, 5), (2, HOUR, " Refund", 20, None, 5),
+                             (3, HOUR, None, 20, None, None)])
+    out, bal, _, _ = _run(settlement.settle_atm, spark, _cards(spark, {20: 100}), reqs)
+    assert out == {1: (False, "bad_type"), 2: (False, "bad_type"), 3: (False, "bad_amount")}
+    assert bal[20] == 100
