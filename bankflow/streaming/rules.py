@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankflow.operators import reports, rules
 from bankflow.policy import DEFAULT_POLICY, Policy
@@ -176,7 +177,8 @@ def ingest_job() -> KeyedRecompute:
 
 def stream_transaction_ingest(spark: SparkSession, folder: str, **run) -> DataFrame:
     """The current version of every transaction, with its event date."""
-    schema = SCHEMAS["card_transactions"].add("event_date", "date")
+    schema = T.StructType(SCHEMAS["card_transactions"].fields
+                          + [T.StructField("event_date", T.DateType(), True)])
     out = _run(spark, folder, "ingest", ingest_job(), schema, **run)
     return out.select("id", "from_card_id", "to_card_id", "amount", "status", "transaction_type",
                       "is_flagged", "created_at", "recorded_at", "event_date")

@@ -45,6 +45,9 @@ def test_streams_equal_batch_rules(spark, sf_small, parts):
           streams.hourly_turnover(first))
     ingest = streams.stream_transaction_ingest(spark, parts, max_files=1)
     _same(ingest, current_transactions(tx).withColumn("event_date", F.to_date("created_at")))
+    # The declared feed schema must not pick up the stream's extra column.
+    from bankflow.sources.tables import SCHEMAS
+    assert "event_date" not in SCHEMAS["card_transactions"].fieldNames()
     _same(streams.fraud_monitor_stream(spark, parts, cards, max_files=1),
           streams.monitor_rules(first, cards))
 
