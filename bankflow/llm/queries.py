@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import packing, token_archive
+from bankflow.llm import jaccard_join, line_quality, packing, token_archive, url_templates, warc_store
 from bankflow.llm.store import new_folder
 from bankflow.llm.tokens import tokenizer_file
 
@@ -28,3 +28,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def web_record_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as web records, each payload once, and describe what is read back."""
+    path = new_folder(spark, "warc-store")
+    warc_store.write_store(_table(spark, folder, "pages"), path)
+    return warc_store.read_store(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc_store.sha1_base32(F.col("payload")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return line_quality.judge(_table(spark, folder, "documents"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every page, by rule or by its path template."""
+    return url_templates.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return jaccard_join.near_copies(_table(spark, folder, "documents"))
