@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import jaccard_join, line_quality, packing, token_archive, url_templates, warc_store
+from bankflow.llm import decontamination, jaccard_join, language_id, line_quality, packing, token_archive, url_templates, warc_store
 from bankflow.llm.store import new_folder
 from bankflow.llm.tokens import tokenizer_file
 
@@ -56,3 +56,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return jaccard_join.near_copies(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from its text, its declared language and its source."""
+    return language_id.identify(_table(spark, folder, "documents"), host="source", declared="lang")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in the documents, exactly or nearly."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
