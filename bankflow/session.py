@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every bank job wants: adaptive execution (coalescing small shuffle
 # partitions and splitting skewed join partitions at run time), UTC session time,
@@ -40,16 +43,26 @@ def build_session(master: str | None = None, app_name: str = "bankflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there and streaming queries keep their
-    progress there. When the session names none, a folder under the SQL warehouse
-    (shared storage on a cluster) is used.
+    Iterative jobs cut their lineage there and streaming queries keep their progress
+    there. When a session on one machine names none, a folder under the SQL warehouse is
+    used; on a cluster that folder may be local to the driver, so there it is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_bankflow_checkpoints"
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back: it is computed once,
+    its lineage ends there, and a lost executor costs no earlier work."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

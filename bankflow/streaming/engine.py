@@ -27,27 +27,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankflow.session import checkpoint_dir
 from bankflow.sources.tables import SCHEMAS
 
 
 def stream_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a stream, under the session's checkpoint folder
-    (``spark.checkpoint.dir``), or under the warehouse when none is configured."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_bankflow_checkpoints"
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for one run of a stream, under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str = "card_transactions",
               files: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream with its declared schema: files ``<table>*.parquet``
-    arriving in ``folder`` (one file or many parts)."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", files or f"{table}*.parquet"))
+    """The feed as a stream with its declared schema: everything in ``folder`` named
+    ``<table>*.parquet``, be it single files or folders of part files. Fails if there is
+    nothing of that name, rather than waiting for a feed that lies elsewhere."""
+    path = f"{folder.rstrip('/')}/{files or f'{table}*.parquet'}"
+    spark.read.schema(SCHEMAS[table]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -70,3 +70,13 @@ def test_card_change_stream_matches_batch_merge(spark, sf_small):
             .select("id", F.coalesce("_sum", F.lit(0)).cast("long").alias("total_balance"),
                     (F.col("is_vip") | (F.coalesce("_sum", F.lit(0)) >= 900_000_000)).alias("is_vip")))
     _same(got, want)
+
+
+def test_feed_may_be_a_folder_of_parts(spark, sf_small):
+    """A feed as Spark writes it: one folder named like the table."""
+    t = BankTables(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="bankflow-feed-")
+    t.card_transactions.repartition(3).write.parquet(f"{folder}/card_transactions.parquet")
+    _same(streams.stream_hourly_turnover(spark, folder), streams.hourly_turnover(first_versions(t.card_transactions)))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.stream_hourly_turnover(spark, tempfile.mkdtemp(prefix="bankflow-nothing-"))
