@@ -9,10 +9,10 @@ bank needs per-row Python:
    one-time codes); rejected ones never reach the fold.
 2. The rest are keyed by the customer owning the acting card (a card without an
    owner is its own key), because a transfer's savings sweep touches the owner's
-   other cards. The owner's cards, with the times of each card's last two
+   other cards. The owner's cards, with the times of each card's latest
    transactions, are sent along as state rows.
 3. ``repartition`` by key and ``sortWithinPartitions`` by (key, state first, order
-   time, request id) let ``mapInPandas`` stream every partition in order, keeping
+   time, request id) let ``mapInArrow`` stream every partition in order, keeping
    only the current key's cards in memory. A busy key is processed in Arrow
    batches, never gathered whole.
 4. Within a key each request sees the balances and blocks left by the previous
@@ -26,17 +26,21 @@ alerts) that the callers split with filters.
 
 from __future__ import annotations
 
+from collections import namedtuple
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.functions import clock
-from bankflow.operators.ledger import Change, apply_postings
+from bankflow.operators import rules
+from bankflow.operators.ledger import Change
 from bankflow.operators.sequence import bucketed_prefix
 from bankflow.policy import DEFAULT_POLICY, Policy
-from bankflow.sources.tables import CARD_COLUMNS, code, current_transactions
+from bankflow.session import written
+from bankflow.sources.tables import CARD_COLUMNS, TRANSACTION_COLUMNS, code, current_transactions
 
 EVENT_SCHEMA = ("rec string, request_id long, card_id long, accepted boolean, reason string, "
                 "balance_after long, delta long, kind string, is_blocked boolean")
@@ -52,15 +56,11 @@ class _Card:
     times: list
 
 
-def _nullable_int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
 def _fold_partition(batches, sweep_percent: int, velocity_count: int, velocity_us: int):
     """Stream one sorted partition: state rows then requests, key by key."""
     key = None
     cards: dict[int, _Card] = {}
-    window = pd.Timedelta(microseconds=velocity_us)
+    window = timedelta(microseconds=velocity_us)
 
     def flush(out):
         for cid, c in cards.items():
@@ -70,25 +70,26 @@ def _fold_partition(batches, sweep_percent: int, velocity_count: int, velocity_u
         if c.limit is not None and c.balance > c.limit:
             c.blocked = True
 
-    for pdf in batches:
+    for batch in batches:
         out: list[tuple] = []
-        for row in pdf.itertuples(index=False):
-            k = (_nullable_int(row.owner_key), _nullable_int(row.solo_key))
+        row_type = namedtuple("Row", batch.schema.names)
+        for row in map(row_type._make, zip(*(c.to_pylist() for c in batch.columns))):
+            k = (row.owner_key, row.solo_key)
             if k != key:
                 flush(out)
                 key, cards = k, {}
             if row.row_kind == 0:
-                times = sorted(t for t in (row.hist2, row.hist1) if t is not None and not pd.isna(t))
-                cards[int(row.card_id)] = _Card(int(row.balance), bool(row.is_blocked),
-                                                _nullable_int(row.limit_amount),
-                                                bool(row.is_savings), row.card_created_at, times)
+                cards[row.card_id] = _Card(row.balance, bool(row.is_blocked), row.limit_amount,
+                                           bool(row.is_savings), row.card_created_at,
+                                           sorted(row.history or []))
                 continue
-            rid, amount = int(row.request_id), int(row.amount)
-            src = cards[int(row.from_card_id)]
-            reason = None
+            rid, amount, to = row.request_id, row.amount, row.to_card_id
+            src = cards[row.from_card_id]
+            reason = row.refused  # judged before the fold; only the balance is wanted
             op = row.op
-            if op == "transfer":
-                to = _nullable_int(row.to_card_id)
+            if reason is not None:
+                pass
+            elif op == "transfer":
                 if src.blocked:
                     reason = "card_blocked"
                 elif src.balance < amount:
@@ -104,7 +105,7 @@ def _fold_partition(batches, sweep_percent: int, velocity_count: int, velocity_u
                 elif amount > src.balance:
                     reason = "insufficient_funds"
             if reason is None:
-                frm = int(row.from_card_id)
+                frm = row.from_card_id
                 if op == "deposit":
                     src.balance += amount
                     out.append(("posting", rid, frm, None, None, None, amount, "deposit", None))
@@ -139,39 +140,43 @@ def _fold_partition(batches, sweep_percent: int, velocity_count: int, velocity_u
                         check_limit(sv)
                         out.append(("posting", rid, frm, None, None, None, -sweep, "sweep", None))
                         out.append(("posting", rid, sv_id, None, None, None, sweep, "sweep", None))
-            out.append(("outcome", rid, int(row.from_card_id), reason is None, reason,
+            out.append(("outcome", rid, row.from_card_id, reason is None, reason,
                         src.balance, None, None, None))
         if out:
-            yield pd.DataFrame(out, columns=["rec", "request_id", "card_id", "accepted", "reason",
-                                             "balance_after", "delta", "kind", "is_blocked"])
+            yield _events(out)
     tail: list[tuple] = []
     flush(tail)
     if tail:
-        yield pd.DataFrame(tail, columns=["rec", "request_id", "card_id", "accepted", "reason",
-                                          "balance_after", "delta", "kind", "is_blocked"])
-
-
-def last_two_times(transactions: DataFrame) -> DataFrame:
-    """Per acting card, the created_at of its latest and second-latest current
-    transaction, by (created_at, id). Two aggregations instead of a ranking window,
-    so a card with a large share of the feed is combined map-side."""
-    cur = current_transactions(transactions.select("id", "from_card_id", "created_at",
-                                                   "recorded_at"))
-    key = F.struct("created_at", "id")
-    first = cur.groupBy("from_card_id").agg(F.max(key).alias("_m1"))
-    second = (cur.join(first, "from_card_id")
-              .where(F.struct("created_at", "id") < F.col("_m1"))
-              .groupBy("from_card_id").agg(F.max(key).alias("_m2")))
-    return (first.join(second, "from_card_id", "left")
-            .select(F.col("from_card_id").alias("card_id"),
-                    F.col("_m1.created_at").alias("hist1"), F.col("_m2.created_at").alias("hist2")))
+        yield _events(tail)
+
+
+def _events(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows with the types of ``EVENT_SCHEMA``; 64-bit values stay exact, also beside nulls."""
+    kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
+    fields = [f.split() for f in EVENT_SCHEMA.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, kinds[kind]) for values, (_, kind) in zip(zip(*rows), fields)],
+        names=[name for name, _ in fields])
+
+
+def recent_times(transactions: DataFrame, since, count: int) -> DataFrame:
+    """Per acting card, ``history``: the times of its last ``count`` current transactions
+    from ``since`` on. They are picked per minute first, so no card's rows meet in one task."""
+    cur = current_transactions(transactions.where(F.col("created_at") >= F.lit(since))
+                               .select("id", "from_card_id", "created_at", "recorded_at"))
+    last = lambda c: F.slice(F.sort_array(c, asc=False), 1, count)
+    minutes = (cur.groupBy("from_card_id", F.date_trunc("minute", "created_at").alias("_minute"))
+               .agg(last(F.collect_list("created_at")).alias("_times")))
+    return (minutes.groupBy(F.col("from_card_id").alias("card_id"))
+            .agg(last(F.flatten(F.collect_list("_times"))).alias("history")))
 
 
 def _settle(requests: DataFrame, cards: DataFrame, transactions: DataFrame,
             policy: Policy, partitions: int | None = None) -> DataFrame:
-    """Fold requests (request_id, op, from_card_id, to_card_id, amount, _order, _at).
+    """Fold requests (request_id, op, from_card_id, to_card_id, amount, _order, _at, refused).
 
-    Returns the event stream; requests must already have passed stateless checks.
+    Returns the event stream. ``refused`` is null, or why stateless checks reject the
+    request; it then changes nothing, but its outcome shows the balance at its turn.
     """
     sender = cards.select(F.col("id").alias("from_card_id"), F.col("user_id").alias("_owner"))
     receiver = cards.select(F.col("id").alias("to_card_id"), F.col("user_id").alias("_r_owner"),
@@ -181,7 +186,10 @@ def _settle(requests: DataFrame, cards: DataFrame, transactions: DataFrame,
             .withColumn("recv_own", F.coalesce(F.col("_owner") == F.col("_r_owner"), F.lit(False)))
             .withColumn("recv_ok", F.coalesce(F.col("_r_known") & ~F.col("_r_blocked"), F.lit(False))))
     keys = reqs.select("_owner", "_solo").distinct()
-    hist = last_two_times(transactions)
+    # Only transactions within the velocity window before the first request can matter.
+    first = requests.agg(F.min("_at")).first()[0]
+    since = (first or datetime.max) - timedelta(seconds=policy.velocity_window_seconds)
+    hist = recent_times(transactions, since, max(policy.velocity_count - 1, 1))
     owned = (cards.select(F.col("id").alias("card_id"), F.col("user_id").alias("_owner"),
                           "balance", "is_blocked", "limit_amount",
                           F.coalesce(code("card_type") == "savings", F.lit(False)).alias("is_savings"),
@@ -198,11 +206,12 @@ def _settle(requests: DataFrame, cards: DataFrame, transactions: DataFrame,
         F.lit(0).alias("row_kind"), F.lit(None).cast(ts).alias("order_at"),
         F.lit(None).cast("long").alias("order_id"),
         "card_id", "balance", "is_blocked", "limit_amount", "is_savings", "card_created_at",
-        "hist1", "hist2",
+        "history",
         F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("long").alias("from_card_id"), F.lit(None).cast("long").alias("to_card_id"),
         F.lit(None).cast("long").alias("amount"), F.lit(None).cast("boolean").alias("recv_own"),
-        F.lit(None).cast("boolean").alias("recv_ok"), F.lit(None).cast(ts).alias("event_at"))
+        F.lit(None).cast("boolean").alias("recv_ok"), F.lit(None).cast(ts).alias("event_at"),
+        F.lit(None).cast("string").alias("refused"))
     req_rows = reqs.select(
         F.col("_owner").alias("owner_key"), F.col("_solo").alias("solo_key"),
         F.lit(1).alias("row_kind"), F.col("_order").cast(ts).alias("order_at"),
@@ -211,23 +220,22 @@ def _settle(requests: DataFrame, cards: DataFrame, transactions: DataFrame,
         F.lit(None).cast("boolean").alias("is_blocked"),
         F.lit(None).cast("long").alias("limit_amount"),
         F.lit(None).cast("boolean").alias("is_savings"),
-        F.lit(None).cast(ts).alias("card_created_at"), F.lit(None).cast(ts).alias("hist1"),
-        F.lit(None).cast(ts).alias("hist2"),
+        F.lit(None).cast(ts).alias("card_created_at"), F.lit(None).cast(f"array<{ts}>").alias("history"),
         "request_id", "op", "from_card_id", "to_card_id", "amount", "recv_own", "recv_ok",
-        F.col("_at").cast(ts).alias("event_at"))
+        F.col("_at").cast(ts).alias("event_at"), "refused")
     rows = state_rows.unionByName(req_rows)
     rows = (rows.repartition(partitions, "owner_key", "solo_key") if partitions
             else rows.repartition("owner_key", "solo_key"))
     rows = rows.sortWithinPartitions("owner_key", "solo_key", "row_kind", "order_at", "order_id")
     sweep, count = policy.sweep_percent, policy.velocity_count
     us = policy.velocity_window_seconds * 1_000_000
-    return rows.mapInPandas(lambda it: _fold_partition(it, sweep, count, us), EVENT_SCHEMA)
+    return rows.mapInArrow(lambda it: _fold_partition(it, sweep, count, us), EVENT_SCHEMA)
 
 
 def _operation_requests(operation_requests: DataFrame, cards: DataFrame,
                         verify_codes: bool, kinds: tuple[str, ...],
                         policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Split requests into (rejected by stateless checks, requests for the fold)."""
+    """Split requests into (outcomes of those without a known card, requests for the fold)."""
     reqs = operation_requests.withColumn("op", code("operation"))
     is_transfer = F.coalesce(F.col("op") == "transfer", F.lit(False))
     if kinds == ("transfer",):
@@ -252,13 +260,17 @@ def _operation_requests(operation_requests: DataFrame, cards: DataFrame,
                     "bad_type")
               .when(~transfer & unknown, "unknown_card"))
     judged = reqs.withColumn("_pre", reason)
-    rejected = judged.where(F.col("_pre").isNotNull()).select(
-        "request_id", F.lit(False).alias("accepted"), F.col("_pre").alias("reason"),
-        F.col("from_card_id").alias("card_id"))
-    passing = judged.where(F.col("_pre").isNull()).select(
+    return _without_card(judged), judged.where(F.col("_known")).select(
         "request_id", "op", "from_card_id", "to_card_id", "amount",
-        F.col("requested_at").alias("_order"), F.col("requested_at").alias("_at"))
-    return rejected, passing
+        F.col("requested_at").alias("_order"), F.col("requested_at").alias("_at"),
+        F.col("_pre").alias("refused"))
+
+
+def _without_card(judged: DataFrame) -> DataFrame:
+    """Outcomes of requests whose acting card does not exist; no balance goes with them."""
+    return judged.where(F.col("_known").isNull()).select(
+        "request_id", F.lit(False).alias("accepted"), F.col("_pre").alias("reason"),
+        F.col("from_card_id").alias("card_id"), F.lit(None).cast("long").alias("balance_after"))
 
 
 @dataclass(frozen=True)
@@ -272,22 +284,12 @@ class Settlement:
 
 
 def settle(requests: DataFrame, rejected: DataFrame, cards: DataFrame, transactions: DataFrame,
-           policy: Policy = DEFAULT_POLICY, partitions: int | None = None,
-           materialize=None) -> Settlement:
-    """Run the fold and assemble its outputs.
-
-    ``materialize`` (e.g. ``DataFrame.checkpoint``) is applied to the event stream
-    when several outputs will be written, so the fold runs once.
-    """
-    events = _settle(requests, cards, transactions, policy, partitions)
-    if materialize is not None:
-        events = materialize(events)
-    balances = cards.select(F.col("id").alias("card_id"), F.col("balance").alias("_given"))
+           policy: Policy = DEFAULT_POLICY, partitions: int | None = None) -> Settlement:
+    """Run the fold once, into shared storage, and assemble its outputs."""
+    events = written(_settle(requests, cards, transactions, policy, partitions), "settlement")
     outcomes = (events.where(F.col("rec") == "outcome")
                 .select("request_id", "accepted", "reason", "card_id", "balance_after")
-                .unionByName(rejected.join(balances, "card_id", "left")
-                             .select("request_id", "accepted", "reason", "card_id",
-                                     F.col("_given").alias("balance_after"))))
+                .unionByName(rejected))
     postings = events.where(F.col("rec") == "posting").select(
         "request_id", "card_id", "delta",
         F.when(F.col("kind") == "transfer_deferred", "transfer").otherwise(F.col("kind"))
@@ -323,77 +325,98 @@ def new_transactions(requests: DataFrame, outcomes: DataFrame, id_offset: int,
 
 
 def _change(operation_requests, cards, transactions, verify_codes, kinds, policy,
-            id_offset, materialize) -> tuple[Settlement, DataFrame]:
+            id_offset) -> tuple[Settlement, DataFrame]:
     rejected, passing = _operation_requests(operation_requests, cards, verify_codes, kinds, policy)
-    result = settle(passing, rejected, cards, transactions, policy, materialize=materialize)
+    result = settle(passing, rejected, cards, transactions, policy)
     tx = new_transactions(operation_requests, result.outcomes, id_offset, policy)
     return result, tx
 
 
 def settle_transfers(operation_requests: DataFrame, cards: DataFrame, transactions: DataFrame,
-                     policy: Policy = DEFAULT_POLICY, id_offset: int = 0,
-                     materialize=None) -> Change:
+                     policy: Policy = DEFAULT_POLICY, id_offset: int = 0) -> Change:
     """Transfers in (requested_at, request_id) order. Result: request_id, accepted, reason."""
-    s, tx = _change(operation_requests, cards, transactions, False, ("transfer",), policy,
-                    id_offset, materialize)
-    return _as_change(s, tx, ["request_id", "accepted", "reason"], id_offset)
+    s, tx = _change(operation_requests, cards, transactions, False, ("transfer",), policy, id_offset)
+    return _as_change(s, tx, transactions, ["request_id", "accepted", "reason"], id_offset, policy)
 
 
 def verified_transfers(operation_requests: DataFrame, cards: DataFrame, transactions: DataFrame,
-                       policy: Policy = DEFAULT_POLICY, id_offset: int = 0,
-                       materialize=None) -> Change:
+                       policy: Policy = DEFAULT_POLICY, id_offset: int = 0) -> Change:
     """Transfers needing a correct one-time code at or above the large amount."""
-    s, tx = _change(operation_requests, cards, transactions, True, ("transfer",), policy,
-                    id_offset, materialize)
-    return _as_change(s, tx, ["request_id", "accepted", "reason"], id_offset)
+    s, tx = _change(operation_requests, cards, transactions, True, ("transfer",), policy, id_offset)
+    return _as_change(s, tx, transactions, ["request_id", "accepted", "reason"], id_offset, policy)
 
 
 def settle_atm(operation_requests: DataFrame, cards: DataFrame, transactions: DataFrame,
-               policy: Policy = DEFAULT_POLICY, id_offset: int = 0, materialize=None) -> Change:
+               policy: Policy = DEFAULT_POLICY, id_offset: int = 0) -> Change:
     """Deposits and withdrawals (every operation that is not a transfer).
 
     Result: request_id, accepted, reason, balance_after.
     """
-    s, tx = _change(operation_requests, cards, transactions, False, ("atm",), policy,
-                    id_offset, materialize)
-    return _as_change(s, tx, ["request_id", "accepted", "reason", "balance_after"], id_offset)
+    s, tx = _change(operation_requests, cards, transactions, False, ("atm",), policy, id_offset)
+    return _as_change(s, tx, transactions, ["request_id", "accepted", "reason", "balance_after"], id_offset, policy)
 
 
 def settle_operation_requests(operation_requests: DataFrame, cards: DataFrame,
                               transactions: DataFrame, policy: Policy = DEFAULT_POLICY,
-                              id_offset: int = 0, materialize=None) -> Change:
+                              id_offset: int = 0) -> Change:
     """All requests of the night in one fold: transfers (with one-time codes for large
     amounts), withdrawals and deposits. Result: request_id, operation, accepted,
     reason, balance_after."""
-    s, tx = _change(operation_requests, cards, transactions, True, ("transfer", "atm"), policy,
-                    id_offset, materialize)
+    s, tx = _change(operation_requests, cards, transactions, True, ("transfer", "atm"), policy, id_offset)
     ops = operation_requests.select("request_id", code("operation").alias("operation"))
-    change = _as_change(s, tx, ["request_id", "accepted", "reason", "balance_after"], id_offset)
+    change = _as_change(s, tx, transactions, ["request_id", "accepted", "reason", "balance_after"], id_offset, policy)
     result = change.result.join(ops, "request_id").select(
         "request_id", "operation", "accepted", "reason", "balance_after")
     return Change(result, change.tables, change.appends)
 
 
-def _as_change(s: Settlement, tx: DataFrame, columns: list[str], id_offset: int) -> Change:
-    alerts = s.alerts.join(s.cards.select(F.col("id").alias("card_id"), "user_id"), "card_id",
-                           "left").select(
-        (F.lit(int(id_offset)) + F.col("request_id")).alias("transaction_id"), "user_id",
-        F.lit("velocity").alias("reason"), F.lit("blocked").alias("status"))
-    return Change(s.outcomes.select(*columns), {"cards": s.cards},
-                  {"card_transactions": tx, "postings": s.postings, "fraud_detection": alerts})
+def judge_new_transactions(new: DataFrame, transactions: DataFrame, cards: DataFrame,
+                           velocity: DataFrame, id_offset: int,
+                           policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """Rows to append after the fraud rules have seen ``new`` transactions: the
+    transactions with their flags, alerts for large amounts and for the velocity blocks in
+    ``velocity`` (request_id, card_id), and a log row per unusual amount."""
+    history = current_transactions(transactions.select(*TRANSACTION_COLUMNS)).join(
+        new.select("from_card_id").distinct(), "from_card_id", "left_semi")
+    unusual = written(rules.anomalous_activity(history.unionByName(new), policy)
+                      .join(new.select(F.col("id").alias("transaction_id"), "created_at"), "transaction_id"),
+                      "unusual-amounts")
+    flagged = (new.join(unusual.select(F.col("transaction_id").alias("id"), F.lit(True).alias("_unusual")), "id", "left")
+               .withColumn("is_flagged", F.col("is_flagged") | F.coalesce("_unusual", F.lit(False)))
+               .select(*TRANSACTION_COLUMNS))
+    fast = velocity.select((F.lit(int(id_offset)) + F.col("request_id")).alias("id"),
+                           F.lit("velocity").alias("reason"), F.lit("blocked").alias("status"))
+    large = new.where(F.col("amount") >= policy.large_amount).select(
+        "id", F.lit("large_amount").alias("reason"), F.lit("pending").alias("status"))
+    owners = cards.select(F.col("id").alias("from_card_id"), "user_id")
+    alerts = (fast.unionByName(large).join(new.select("id", "from_card_id", "created_at"), "id")
+              .join(owners, "from_card_id", "left")
+              .select(F.col("id").alias("transaction_id"), "user_id", "reason", "status",
+                      F.col("created_at").alias("raised_at")))
+    logs = unusual.select(
+        F.col("transaction_id").alias("log_id"), "transaction_id", F.lit("anomaly").alias("event_code"),
+        F.format_string("Unusual amount %d on card %d", "amount", "card_id").alias("message"), "created_at")
+    return {"card_transactions": flagged, "fraud_detection": alerts, "logs": logs}
+
+
+def _as_change(s: Settlement, tx: DataFrame, transactions: DataFrame, columns: list[str],
+               id_offset: int, policy: Policy) -> Change:
+    judged = judge_new_transactions(tx, transactions, s.cards, s.alerts, id_offset, policy)
+    return Change(s.outcomes.select(*columns), {"cards": s.cards}, judged | {"postings": s.postings})
 
 
 def process_scheduled_payments(scheduled_payments: DataFrame, cards: DataFrame,
                                transactions: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
-                               id_offset: int = 0, materialize=None) -> Change:
+                               id_offset: int = 0) -> Change:
     """Pay every pending payment due by ``as_of`` to the collection card.
 
-    Payments are transfers at the run time, taken per paying card in
-    (payment_date, id) order. The collection card receives every payment, so its cap
-    is applied after the fold: a prefix sum of accepted amounts in (payment_date, id)
-    order (per date bucket plus bucket offsets) finds the payment that passes the cap;
-    it completes and blocks the card, later ones fail. If the collection card is
-    missing or blocked at the start, every payment fails.
+    Payments are transfers at the run time, taken per paying card in (payment_date, id)
+    order. The collection card receives every payment, so its cap is found after a first
+    fold: a prefix sum of accepted amounts in that order (per date bucket plus bucket
+    offsets) finds the first payment after the card has passed its limit. If there is one,
+    the payments are folded again with it and all later ones refused, so they leave no
+    trace on balances, blocks or savings. If the collection card is missing or blocked at
+    the start, every payment fails.
     Result: payment_id, status ('completed' or 'failed'), reason.
     """
     now = clock(as_of)
@@ -405,66 +428,58 @@ def process_scheduled_payments(scheduled_payments: DataFrame, cards: DataFrame,
                       F.col("payment_date").alias("_order"), now.alias("_at"))
     known = cards.select(F.col("id").alias("from_card_id"), F.lit(True).alias("_known"))
     judged = reqs.join(known, "from_card_id", "left")
-    pre = (F.when(F.col("from_card_id") == collector, "same_card")
-           .when(F.col("amount").isNull() | (F.col("amount") <= 0), "bad_amount")
-           .when(F.col("_known").isNull(), "unknown_card"))
-    judged = judged.withColumn("_pre", pre)
-    rejected = judged.where(F.col("_pre").isNotNull()).select(
-        "request_id", F.lit(False).alias("accepted"), F.col("_pre").alias("reason"),
-        F.col("from_card_id").alias("card_id"))
-    passing = judged.where(F.col("_pre").isNull()).drop("_known", "_pre")
-    s = settle(passing, rejected, cards, transactions, policy, materialize=materialize)
-    coll = cards.where(F.col("id") == collector).select(
-        F.col("balance").alias("_cb"), F.col("limit_amount").alias("_cl"),
-        F.col("is_blocked").alias("_cblk"))
-    ok = (s.outcomes.where(F.col("accepted")).select("request_id")
-          .join(due.select(F.col("id").alias("request_id"), "payment_date", "amount"), "request_id")
-          .withColumn("_one", F.lit(1)).withColumn("_bucket", F.to_date("payment_date")))
-    ranked = bucketed_prefix(ok, "_one", ["payment_date", "request_id"], "amount", "_bucket")
-    # The collection card is one row, so broadcasting it is bounded.
-    ranked = ranked.join(F.broadcast(coll.withColumn("_one", F.lit(1))), "_one", "left")
-    fits = (F.col("_cblk") == F.lit(False)) & (
-        F.col("_cl").isNull() | (F.col("_cb") + F.col("_before_max") <= F.col("_cl")))
-    capped = ranked.select("request_id", fits.alias("_fits"))
-    status = (s.outcomes.select("request_id", "accepted", "reason")
-              .join(capped, "request_id", "left")
-              .select(F.col("request_id").alias("payment_id"),
-                      F.when(F.col("accepted") & F.coalesce(F.col("_fits"), F.lit(False)),
-                             "completed").otherwise("failed").alias("status"),
-                      F.when(F.col("accepted") & ~F.coalesce(F.col("_fits"), F.lit(False)),
-                             "receiver_unavailable").otherwise(F.col("reason")).alias("reason")))
-    dropped = status.where(F.col("reason") == "receiver_unavailable").select(
-        F.col("payment_id").alias("request_id"))
-    undo = (s.postings.join(dropped, "request_id")
-            .select("request_id", "card_id", (-F.col("delta")).alias("delta"), "kind"))
-    kept = s.postings.join(dropped, "request_id", "left_anti")
-    next_cards = apply_postings(s.cards, undo)
-    done = status.where(F.col("status") == "completed").select(
-        F.col("payment_id").alias("id"), F.lit(True).alias("_done"))
+    judged = judged.withColumn(
+        "_pre", F.when(F.col("from_card_id") == collector, "same_card")
+        .when(F.col("amount").isNull() | (F.col("amount") <= 0), "bad_amount")
+        .when(F.col("_known").isNull(), "unknown_card"))
+    passing = judged.where("_known").drop("_known").withColumnRenamed("_pre", "refused")
+    s = settle(passing, _without_card(judged), cards, transactions, policy)
+    full = _first_beyond_limit(s.outcomes, due, cards, collector)
+    if full is not None:
+        late = ((F.col("_order") > F.lit(full[0]))
+                | ((F.col("_order") == F.lit(full[0])) & (F.col("request_id") >= F.lit(full[1]))))
+        passing = passing.withColumn("refused", F.coalesce("refused", F.when(late, "receiver_unavailable")))
+        s = settle(passing, _without_card(judged), cards, transactions, policy)
+    status = s.outcomes.select(
+        F.col("request_id").alias("payment_id"),
+        F.when(F.col("accepted"), "completed").otherwise("failed").alias("status"), "reason")
     judged = status.select(F.col("payment_id").alias("id"), F.col("status").alias("_new"))
     next_payments = (scheduled_payments.join(judged, "id", "left")
                      .withColumn("status", F.coalesce(F.col("_new"), F.col("status")))
                      .drop("_new"))
-    paid_tx = (due.join(done, "id")
-               .select((F.lit(int(id_offset)) + F.col("id")).alias("id"),
-                       F.col("card_id").alias("from_card_id"),
-                       F.lit(collector).cast("long").alias("to_card_id"), "amount",
-                       F.lit("success").alias("status"), F.lit("transfer").alias("transaction_type"),
-                       (F.col("amount") >= policy.large_amount).alias("is_flagged"),
-                       now.alias("created_at"), now.alias("recorded_at")))
-    return Change(status, {"cards": next_cards, "scheduled_payments": next_payments},
-                  {"postings": kept, "card_transactions": paid_tx})
+    paid = (due.join(judged.where(F.col("_new") == "completed"), "id")
+            .select((F.lit(int(id_offset)) + F.col("id")).alias("id"),
+                    F.col("card_id").alias("from_card_id"),
+                    F.lit(collector).cast("long").alias("to_card_id"), "amount",
+                    F.lit("success").alias("status"), F.lit("transfer").alias("transaction_type"),
+                    (F.col("amount") >= policy.large_amount).alias("is_flagged"),
+                    now.alias("created_at"), now.alias("recorded_at")))
+    rows = judge_new_transactions(paid, transactions, s.cards, s.alerts, id_offset, policy)
+    return Change(status, {"cards": s.cards, "scheduled_payments": next_payments},
+                  rows | {"postings": s.postings})
+
+
+def _first_beyond_limit(outcomes: DataFrame, due: DataFrame, cards: DataFrame, collector: int):
+    """(payment_date, id) of the first accepted payment that finds the collection card over
+    its limit, or None."""
+    card = cards.where(F.col("id") == collector).select("balance", "limit_amount").first()
+    if card is None or card.limit_amount is None:
+        return None
+    paid = (outcomes.where("accepted").select("request_id")
+            .join(due.select(F.col("id").alias("request_id"), "payment_date", "amount"), "request_id")
+            .withColumn("_one", F.lit(1)).withColumn("_bucket", F.date_trunc("minute", "payment_date")))
+    summed = bucketed_prefix(paid, "_one", ["payment_date", "request_id"], "amount", "_bucket")
+    return (summed.where(F.lit(card.balance) + F.col("_before_max") > card.limit_amount)
+            .agg(F.min(F.struct("payment_date", "request_id"))).first()[0])
 
 
 def daily_close(scheduled_payments: DataFrame, cards: DataFrame, transactions: DataFrame,
-                as_of, policy: Policy = DEFAULT_POLICY, id_offset: int = 0,
-                materialize=None) -> Change:
+                as_of, policy: Policy = DEFAULT_POLICY, id_offset: int = 0) -> Change:
     """End of day: pay due scheduled payments, then the trailing daily turnover report
     over the transactions including the payments just made. Result: the report row."""
     from bankflow.operators.activity import generate_report
 
-    paid = process_scheduled_payments(scheduled_payments, cards, transactions, as_of, policy,
-                                      id_offset, materialize)
+    paid = process_scheduled_payments(scheduled_payments, cards, transactions, as_of, policy, id_offset)
     all_tx = transactions.unionByName(paid.appends["card_transactions"])
     report = generate_report(all_tx, "daily", as_of)
     appends = dict(paid.appends)

@@ -2,71 +2,194 @@
 publish the next version of every table, plus the run's own outputs, as one
 complete snapshot (see ``bankflow.sources.store``).
 
-The fold behind settlement feeds several outputs, so it is checkpointed once into
-the session's checkpoint folder before the outputs are written.
+``CHANGES`` names every job. Each is a function of the tables and the run's settings that
+decides a ``Change``; ``run_job`` publishes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bankflow.operators import operations, settlement
-from bankflow.operators.ledger import Change, next_users
+from bankflow.functions import clock
+from bankflow.operators import activity, models, operations, rules, settlement, synthetic
+from bankflow.operators.ledger import Change, apply_postings, next_users
 from bankflow.policy import DEFAULT_POLICY
-from bankflow.session import checkpoint_dir
 from bankflow.sources.store import publish_snapshot
-from bankflow.sources.tables import BankTables
+from bankflow.sources.tables import BankTables, current_transactions
 
 BANK_TABLES = ["users", "cards", "card_transactions", "scheduled_payments", "fraud_detection",
                "blocked_users", "vip_users", "logs"]
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+@dataclass(frozen=True)
+class Run:
+    """Settings of one run: its clock, and the number that its new ids start after."""
+
+    as_of: str
+    id_offset: int = 0
+
+
+def _replaced(table: DataFrame, key: str, news: DataFrame, **values: str) -> DataFrame:
+    """``table`` with columns taken from ``news`` where it has a row of the same key."""
+    news = news.select(F.col(key), *[F.col(v).alias(f"_new_{k}") for k, v in values.items()])
+    out = table.join(news, key, "left")
+    for k in values:
+        out = out.withColumn(k, F.coalesce(f"_new_{k}", k))
+    return out.select(table.columns)
+
+
+def _flagged(t: BankTables, ids: DataFrame) -> DataFrame:
+    """Current transactions, with those in ``ids`` (transaction_id) flagged."""
+    ids = ids.select(F.col("transaction_id").alias("id"), F.lit(True).alias("flag")).distinct()
+    return _replaced(current_transactions(t.card_transactions), "id", ids, is_flagged="flag")
+
+
+def _raised(t: BankTables, alerts: DataFrame) -> DataFrame:
+    """Alerts not raised before, dated by their transaction."""
+    times = current_transactions(t.card_transactions.select("id", "created_at", "recorded_at"))
+    return (alerts.join(t.fraud_detection, ["transaction_id", "reason"], "left_anti")
+            .join(times.select(F.col("id").alias("transaction_id"), F.col("created_at").alias("raised_at")), "transaction_id")
+            .select("transaction_id", "user_id", "reason", "status", "raised_at"))
+
+
+def _large(t: BankTables, run: Run) -> Change:
+    alerts = rules.flag_large_transactions(t.card_transactions, t.cards)
+    return Change(alerts, {"card_transactions": rules.flagged_transactions(t.card_transactions)},
+                  {"fraud_detection": _raised(t, alerts)})
+
+
+def _velocity(t: BankTables, run: Run) -> Change:
+    alerts = rules.velocity_alerts(t.card_transactions, t.cards)
+    return Change(alerts, {"cards": apply_postings(t.cards, None, alerts)}, {"fraud_detection": _raised(t, alerts)})
+
+
+def _anomalies(t: BankTables, run: Run) -> Change:
+    found = rules.anomalous_activity(t.card_transactions)
+    logs = found.select((F.lit(run.id_offset) + F.col("transaction_id")).alias("log_id"), "transaction_id",
+                        F.lit("anomaly").alias("event_code"),
+                        F.format_string("Unusual amount %d on card %d", "amount", "card_id").alias("message"),
+                        clock(run.as_of).alias("created_at"))
+    return Change(found, {"card_transactions": _flagged(t, found)}, {"logs": logs})
+
+
+def _sweep(t: BankTables, run: Run) -> Change:
+    sweeps = rules.savings_sweep(t.card_transactions, t.cards)
+    postings = rules.sweep_postings(sweeps)
+    return Change(sweeps, {"cards": apply_postings(t.cards, postings)}, {"postings": postings})
+
+
+def _status_audit(t: BankTables, run: Run) -> Change:
+    changes = rules.audit_status_changes(t.card_transactions)
+    logs = rules.status_change_logs(changes)
+    return Change(changes, {}, {"logs": _numbered(logs, run, "transaction_id", "created_at")})
+
+
+def _welcome(t: BankTables, run: Run) -> Change:
+    rows = rules.welcome_logs(t.users)
+    return Change(rows, {}, {"logs": rows.select((F.lit(run.id_offset) + F.col("user_id")).alias("log_id"), "event_code",
+                                                 "message", "created_at")})
+
+
+def _numbered(rows: DataFrame, run: Run, *key: str) -> DataFrame:
+    """Log rows with ids that follow from their key, above the offset, so that a rerun gives
+    the same ones."""
+    number = F.pmod(F.xxhash64(*key), F.lit(1 << 61))
+    return rows.withColumn("log_id", F.lit(run.id_offset) + number)
+
+
+def _last_activity(t: BankTables, run: Run) -> Change:
+    seen = activity.refresh_last_activity(t.users, t.cards, t.card_transactions)
+    return Change(seen, {"users": _replaced(t.users, "id", seen, last_active_at="last_active_at")})
+
+
+def _reports(*periods: str) -> Callable[[BankTables, Run], Change]:
+    def change(t: BankTables, run: Run) -> Change:
+        rows = activity.turnover_reports(t.card_transactions, run.as_of, periods)
+        return Change(rows, {}, {"reports": rows})
+    return change
+
+
+CHANGES: dict[str, Callable[[BankTables, Run], Change]] = {
+    "settle_operation_requests": lambda t, run: settlement.settle_operation_requests(
+        t.operation_requests, t.cards, t.card_transactions, id_offset=run.id_offset),
+    "settle_transfers": lambda t, run: settlement.settle_transfers(
+        t.operation_requests, t.cards, t.card_transactions, id_offset=run.id_offset),
+    "verified_transfers": lambda t, run: settlement.verified_transfers(
+        t.operation_requests, t.cards, t.card_transactions, id_offset=run.id_offset),
+    "settle_atm": lambda t, run: settlement.settle_atm(
+        t.operation_requests, t.cards, t.card_transactions, id_offset=run.id_offset),
+    "process_scheduled_payments": lambda t, run: settlement.process_scheduled_payments(
+        t.scheduled_payments, t.cards, t.card_transactions, run.as_of, id_offset=run.id_offset),
+    "daily_close": lambda t, run: settlement.daily_close(
+        t.scheduled_payments, t.cards, t.card_transactions, run.as_of, id_offset=run.id_offset),
+    "emergency_block": lambda t, run: operations.emergency_block(t.service_requests, t.cards, run.id_offset),
+    "apply_loans": lambda t, run: operations.apply_loans(t.service_requests, t.cards, id_offset=run.id_offset),
+    "transfer_to_heirs": lambda t, run: operations.transfer_to_heirs(t.service_requests, t.users, t.cards, run.id_offset),
+    "apply_cashback": lambda t, run: operations.apply_cashback(
+        t.cashback_requests, t.card_transactions, t.cards, t.logs, run.id_offset),
+    "cashback_campaign": lambda t, run: operations.cashback_campaign(
+        t.card_transactions, t.cards, t.logs, run.as_of, log_id_offset=run.id_offset),
+    "refresh_customer_state": lambda t, run: Change(
+        rules.customer_state(t.users, t.cards, t.vip_users), {"cards": rules.apply_blocks(t.cards)}),
+    "refresh_total_balances": lambda t, run: Change(rules.refresh_total_balances(t.users, t.cards), {"cards": t.cards}),
+    "promote_vips": lambda t, run: Change(rules.promote_vips(t.users, t.vip_users), {"users": t.users}),
+    "block_over_limit": lambda t, run: Change(rules.block_over_limit(t.cards), {"cards": rules.apply_blocks(t.cards)}),
+    "apply_card_changes": lambda t, run: Change(
+        changed := rules.apply_card_changes(t.cards, t.card_changes), {"cards": changed}),
+    "refresh_last_activity": _last_activity,
+    "flag_large_transactions": _large,
+    "velocity_alerts": _velocity,
+    "anomalous_activity": _anomalies,
+    "savings_sweep": _sweep,
+    "audit_status_changes": _status_audit,
+    "welcome_logs": _welcome,
+    "daily_report": _reports("daily"),
+    "turnover_by_period": _reports("daily", "weekly", "monthly"),
+}
 
 
 def publish_change(spark: SparkSession, base: str, change: Change, out_root: str,
-                   version: str) -> DataFrame:
+                   version: str, as_of: str) -> DataFrame:
     """Publish the bank after ``change``: changed tables replace their inputs, appended
-    rows are added, totals and VIP flags follow the new cards, and the run's result
-    and postings are kept next to them."""
+    rows are added, and the run's result and postings are kept next to them. Totals follow
+    the new cards; whoever reaches the VIP balance becomes VIP and gets a VIP record."""
     t = BankTables(spark, base)
-    out: dict[str, DataFrame] = {}
-    for name in BANK_TABLES:
-        df = change.tables.get(name, t.table(name))
-        if name in change.appends:
-            df = df.unionByName(change.appends[name], allowMissingColumns=True)
-        out[name] = df
-    if "cards" in change.tables and "users" not in change.tables:
+    out = {name: change.tables.get(name, t.table(name)) for name in BANK_TABLES}
+    if "cards" in change.tables:
         out["users"] = next_users(out["users"], out["cards"], DEFAULT_POLICY.vip_balance)
-    for name, df in change.appends.items():
-        if name not in out:
-            out[name] = df
+    if {"cards", "users"} & set(change.tables):
+        vips = rules.promote_vips(out["users"], out["vip_users"])
+        out["users"] = _replaced(out["users"], "id", vips.withColumnRenamed("user_id", "id"), is_vip="is_vip")
+        out["vip_users"] = out["vip_users"].unionByName(vips.where("new_vip_row").select(
+            "user_id", F.lit("total balance").alias("reason"), clock(as_of).alias("added_at")))
+    for name, rows in change.appends.items():
+        out[name] = out[name].unionByName(rows, allowMissingColumns=True) if name in out else rows
     out["result"] = change.result
     return publish_snapshot(spark, out, out_root, version)
 
 
-def settle_operation_requests_job(spark: SparkSession, base: str, out_root: str,
-                                  version: str, id_offset: int) -> DataFrame:
-    t = BankTables(spark, base)
-    change = settlement.settle_operation_requests(t.operation_requests, t.cards,
-                                                  t.card_transactions, id_offset=id_offset,
-                                                  materialize=_checkpointed)
-    return publish_change(spark, base, change, out_root, version)
+def run_job(spark: SparkSession, base: str, name: str, out_root: str, version: str, as_of: str,
+            id_offset: int = 0) -> DataFrame:
+    """Run the job ``name`` of ``CHANGES`` and publish the bank after it as ``version``."""
+    change = CHANGES[name](BankTables(spark, base), Run(as_of, id_offset))
+    return publish_change(spark, base, change, out_root, version, as_of)
 
 
-def daily_close_job(spark: SparkSession, base: str, out_root: str, version: str, as_of,
-                    id_offset: int) -> DataFrame:
-    t = BankTables(spark, base)
-    change = settlement.daily_close(t.scheduled_payments, t.cards, t.card_transactions, as_of,
-                                    id_offset=id_offset, materialize=_checkpointed)
-    return publish_change(spark, base, change, out_root, version)
+def generate_bank_job(spark: SparkSession, out_root: str, version: str, n_users: int, seed: int,
+                      as_of: str) -> DataFrame:
+    """Write a synthetic bank of ``n_users`` customers with their cards and payments."""
+    return publish_snapshot(spark, synthetic.generate_bank(spark, n_users, seed, as_of), out_root, version)
 
 
-def cashback_campaign_job(spark: SparkSession, base: str, out_root: str, version: str, as_of,
-                          log_id_offset: int) -> DataFrame:
+def train_models_job(spark: SparkSession, base: str, folder: str) -> dict[str, float]:
+    """Train both risk models, save them under ``folder``, which must hold none yet, and return their held-out AUC."""
     t = BankTables(spark, base)
-    change = operations.cashback_campaign(t.card_transactions, t.cards, t.logs, as_of,
-                                          log_id_offset=log_id_offset)
-    return publish_change(spark, base, change, out_root, version)
+    runs = {"fraud_alerts": models.fraud_alert_classifier(t.fraud_detection, t.card_transactions, t.cards),
+            "payment_failures": models.payment_failure_model(t.scheduled_payments, t.cards)}
+    for name, run in runs.items():
+        run.model.save(f"{folder.rstrip('/')}/{name}")
+    return {name: run.auc for name, run in runs.items()}

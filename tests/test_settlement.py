@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import settlement
 from bankflow.plans import queries
+from bankflow.policy import Policy
 from bankflow.sources.tables import SCHEMAS, BankTables
 
 T0 = dt.datetime(2024, 1, 31, 0, 0, 0)
@@ -164,3 +165,32 @@ def test_unknown_or_missing_operation_is_bad_type(spark):
     out, bal, _, _ = _run(settlement.settle_atm, spark, _cards(spark, {20: 100}), reqs)
     assert out == {1: (False, "bad_type"), 2: (False, "bad_type"), 3: (False, "bad_amount")}
     assert bal[20] == 100
+
+
+def test_large_ids_and_amounts_stay_exact(spark):
+    big = 2**60 + 1
+    reqs = _requests(spark, [(big, HOUR, "deposit", 20, None, 2**55 + 1), (big + 1, HOUR, "deposit", 20, None, None)])
+    change = settlement.settle_atm(reqs, _cards(spark, {20: 2}), _no_history(spark))
+    assert {r.request_id: (r.accepted, r.balance_after) for r in change.result.collect()} == {
+        big: (True, 2**55 + 3), big + 1: (False, 2**55 + 3)}
+    logged = change.appends["fraud_detection"].collect()
+    assert [(r.transaction_id, r.reason, r.raised_at) for r in logged] == [(big, "large_amount", T0 + HOUR)]
+
+
+def test_longer_velocity_rules_see_enough_history(spark):
+    minute = dt.timedelta(minutes=1)
+    past = spark.createDataFrame([(k, 20, None, 1, "success", "deposit", False, T0 - k * minute, T0) for k in (1, 2, 3)],
+                                 SCHEMAS["card_transactions"])
+    reqs = _requests(spark, [(9, minute, "deposit", 20, None, 1)])
+    for count, blocked in ((4, True), (5, False)):
+        change = settlement.settle_atm(reqs, _cards(spark), past, Policy(velocity_count=count))
+        assert {r.id: r.is_blocked for r in change.tables["cards"].collect()}[20] is blocked
+
+
+def test_refused_payments_leave_no_trace(spark):
+    cards = _cards(spark, {1: LIMIT + 1, 10: 9000})
+    pay = spark.createDataFrame([(i, 2, 10, 1000, T0 - HOUR, "pending", T0) for i in (1, 2, 3)], SCHEMAS["scheduled_payments"])
+    change = settlement.process_scheduled_payments(pay, cards, _no_history(spark), T0)
+    assert {r.reason for r in change.result.collect()} == {"receiver_unavailable"}
+    assert {r.id: (r.balance, r.is_blocked) for r in change.tables["cards"].collect()}[10] == (9000, False)
+    assert all(rows.count() == 0 for rows in change.appends.values())

@@ -47,7 +47,7 @@ def test_snapshot_is_whole_and_reruns_replace(spark, sf_small):
 
 def test_settlement_job_publishes_consistent_bank(spark, sf_small):
     root = tempfile.mkdtemp(prefix="bankflow-job-")
-    jobs.settle_operation_requests_job(spark, sf_small, root, "night-1", id_offset=10**9)
+    jobs.run_job(spark, sf_small, "settle_operation_requests", root, "night-1", "2026-07-02", 10**9)
     cards = store.read_snapshot(spark, root, "night-1", "cards")
     users = store.read_snapshot(spark, root, "night-1", "users")
     sums = {r.user_id: r.s for r in cards.groupBy("user_id").agg({"balance": "sum"})
@@ -58,3 +58,42 @@ def test_settlement_job_publishes_consistent_bank(spark, sf_small):
     tx = store.read_snapshot(spark, root, "night-1", "card_transactions")
     accepted = result.where("accepted").count()
     assert tx.count() == t.card_transactions.count() + accepted
+    large = tx.where("id >= 1000000000 and amount >= 150000000")
+    alerts = store.read_snapshot(spark, root, "night-1", "fraud_detection")
+    raised = alerts.where("transaction_id >= 1000000000")
+    assert raised.where("raised_at is null").count() == 0
+    assert large.join(raised.where("reason = 'large_amount'"), large.id == raised.transaction_id, "left_anti").count() == 0
+    vips = store.read_snapshot(spark, root, "night-1", "vip_users").select("user_id")
+    assert users.where("total_balance >= 900000000").join(vips, users.id == vips.user_id, "left_anti").count() == 0
+
+
+# A table that each job has to write, besides its result.
+WRITES = [
+    ("emergency_block", "blocked_users"), ("apply_loans", "scheduled_payments"), ("transfer_to_heirs", "logs"),
+    ("apply_cashback", "logs"), ("flag_large_transactions", "card_transactions"), ("velocity_alerts", "cards"),
+    ("anomalous_activity", "logs"), ("savings_sweep", "postings"), ("audit_status_changes", "logs"),
+    ("welcome_logs", "logs"), ("turnover_by_period", "reports"), ("refresh_last_activity", "users"),
+    ("refresh_customer_state", "users"), ("apply_card_changes", "cards"), ("daily_close", "reports"),
+]
+
+
+@pytest.mark.parametrize("name,table", WRITES)
+def test_jobs_write_their_tables(spark, sf_small, sf_mid, name, table):
+    root = tempfile.mkdtemp(prefix="bankflow-job-")
+    if name == "transfer_to_heirs":  # the smallest tables hold no estate that can be settled
+        sf_small = sf_mid
+    jobs.run_job(spark, sf_small, name, root, "v", "2026-07-01", 10**12)
+    written = store.read_snapshot(spark, root, "v", table)
+    if table in jobs.BANK_TABLES:
+        before = BankTables(spark, sf_small).table(table)
+        assert written.columns == before.columns
+        assert written.exceptAll(before).limit(1).count() == 1
+    else:
+        assert written.limit(1).count() == 1
+
+
+def test_generated_bank_is_written(spark):
+    root = tempfile.mkdtemp(prefix="bankflow-gen-")
+    jobs.generate_bank_job(spark, root, "v", 50, 1, "2026-07-01")
+    users, cards = (store.read_snapshot(spark, root, "v", n) for n in ("users", "cards"))
+    assert users.count() == 50 and cards.join(users, cards.user_id == users.id, "left_anti").count() == 0
