@@ -95,25 +95,31 @@ def code(col: str | Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def _versions(transactions: DataFrame, pick, bound) -> DataFrame:
+    """One row per id, chosen by ``recorded_at``. Columns of fixed width are chosen one by
+    one, which Spark does by hashing; beside strings the whole row is chosen, which sorts."""
+    others = [c for c in transactions.columns if c != "id"]
+    fixed = all(isinstance(transactions.schema[c].dataType, (T.NumericType, T.DatetimeType, T.TimestampNTZType, T.BooleanType))
+                for c in others)
+    if fixed:
+        chosen = [(bound(c) if c == "recorded_at" else pick(F.col(c), F.col("recorded_at"))).alias(c) for c in others]
+        return transactions.groupBy("id").agg(*chosen)
+    return (transactions.groupBy("id").agg(pick(F.struct(*others), F.col("recorded_at")).alias("_v"))
+            .select("id", *[F.col(f"_v.{c}").alias(c) for c in others]))
+
+
 def current_transactions(transactions: DataFrame) -> DataFrame:
     """Current version of each transaction: its row with the latest ``recorded_at``.
 
-    Rows equal in (id, recorded_at) are copies, so any of them may stand. Written as
-    an aggregation (``max_by`` over the row) rather than a ranking window so Spark
-    combines repeats map-side before the shuffle by id.
+    Rows equal in (id, recorded_at) are copies, so any of them may stand. An aggregation
+    rather than a ranking window, so Spark combines repeats before the shuffle by id.
     """
-    others = [c for c in transactions.columns if c != "id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("recorded_at"))
-    return (transactions.groupBy("id").agg(latest.alias("_v"))
-            .select("id", *[F.col(f"_v.{c}").alias(c) for c in others]))
+    return _versions(transactions, F.max_by, F.max)
 
 
 def first_versions(transactions: DataFrame) -> DataFrame:
     """Each transaction as first recorded: its row with the earliest ``recorded_at``."""
-    others = [c for c in transactions.columns if c != "id"]
-    first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("recorded_at"))
-    return (transactions.groupBy("id").agg(first.alias("_v"))
-            .select("id", *[F.col(f"_v.{c}").alias(c) for c in others]))
+    return _versions(transactions, F.min_by, F.min)
 
 
 # SQL form of ``current_transactions`` for reference queries: a CTE named current_tx.
