@@ -1,6 +1,6 @@
 """Approximate and sampled analytics over the transaction feed.
 
-Sketches are Spark's built-in aggregates: HyperLogLog++ for distinct counts and the
+Sketches are Spark's built-in aggregates: HyperLogLog for distinct counts and the
 Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Both merge
 partial sketches map-side, so a day or a transaction type is never gathered in one
 place. The audit sample is decided by a hash of (seed, id), so it is reproducible
@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.functions import hash_unit
+from bankflow.session import written
 from bankflow.sources.tables import current_transactions
 
 
-def approx_daily_active_cards(transactions: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_active_cards(transactions: DataFrame, lg_size: int = 16) -> DataFrame:
     """Estimated distinct acting cards per day of ``created_at``.
 
-    ``rsd`` 0.005 keeps the HyperLogLog++ standard error near 0.5%, so estimates stay
-    well inside 2% of the exact count; small days are counted exactly by the sketch's
-    sparse mode.
+    A sketch of ``2 ** lg_size`` bytes a day has a standard error of 0.3%, so estimates stay
+    well inside 2% of the exact count; small days are counted exactly. Repeats and later
+    versions of a transaction name the same card and day, so they change nothing.
     """
-    cur = current_transactions(transactions.select("id", "from_card_id", "created_at",
-                                                   "recorded_at"))
-    return (cur.groupBy(F.to_date("created_at").alias("activity_date"))
-            .agg(F.approx_count_distinct("from_card_id", rsd).cast("double").alias("active_cards")))
+    sketch = F.hll_sketch_agg("from_card_id", F.lit(lg_size))
+    return (transactions.groupBy(F.to_date("created_at").alias("activity_date"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_cards")))
 
 
 def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -52,10 +52,9 @@ def approx_top_receivers(transactions: DataFrame, share: float = 0.001) -> DataF
     """
     cur = current_transactions(transactions.select("id", "to_card_id", "status",
                                                    "transaction_type", "recorded_at"))
-    counts = (cur.where((F.col("status") == "success") & (F.col("transaction_type") == "transfer"))
-              .groupBy(F.col("to_card_id").alias("card_id"))
-              .agg(F.count(F.lit(1)).alias("estimated_count"))
-              .persist())
+    counts = written(cur.where((F.col("status") == "success") & (F.col("transaction_type") == "transfer"))
+                     .groupBy(F.col("to_card_id").alias("card_id"))
+                     .agg(F.count(F.lit(1)).alias("estimated_count")), "receiver-counts")
     n = counts.agg(F.sum("estimated_count")).collect()[0][0] or 0
     return counts.where(F.col("card_id").isNotNull()
                         & (F.col("estimated_count") >= F.lit(n * share)))

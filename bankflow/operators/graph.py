@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.session import checkpoint_dir
+from bankflow.session import written
 from bankflow.sources.tables import current_transactions
 
 
@@ -25,11 +25,6 @@ def _successful_transfers(transactions: DataFrame) -> DataFrame:
     return cur.where((F.col("status") == "success") & (F.col("transaction_type") == "transfer"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, for an undirected graph.
 
@@ -41,20 +36,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                 F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    both = written(both, "graph-edges")
+    labels = written(nodes.select("id").distinct().withColumn("label", F.col("id")), "graph-labels")
     while True:
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .select(F.col("dst").alias("id"), "label"))
-        spread = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+        own = labels.withColumn("_old", F.col("label"))
+        spread = (own.unionByName(offers, allowMissingColumns=True).groupBy("id")
+                  .agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
         parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_up"))
         jumped = (spread.join(parent, "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce("_up", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("id", F.least(F.col("label"), F.coalesce("_up", "label")).alias("label"), "_old"))
+        jumped = written(jumped, "graph-labels")
+        labels = jumped.drop("_old")
+        if jumped.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
 
 
@@ -87,7 +82,7 @@ def funds_trace_from_flagged(transactions: DataFrame, fraud_detection: DataFrame
     """
     moves = (_successful_transfers(transactions).where(F.col("to_card_id").isNotNull())
              .select("id", "from_card_id", "to_card_id", "created_at"))
-    moves = _cut(moves)
+    moves = written(moves, "transfers")
     confirmed = (fraud_detection.where(F.col("status") == "confirmed")
                  .select(F.col("transaction_id").alias("id")).distinct())
     frontier = (moves.join(confirmed, "id", "left_semi")
@@ -95,7 +90,7 @@ def funds_trace_from_flagged(transactions: DataFrame, fraud_detection: DataFrame
                         F.col("to_card_id").alias("card_id"), F.col("created_at").alias("at")))
     reached = frontier.select("source_transaction_id", "card_id", F.lit(1).alias("hop"))
     for hop in range(2, max_hops + 1):
-        frontier = _cut(frontier)
+        frontier = written(frontier, "traced-cards")
         step = (frontier.join(moves.withColumnRenamed("from_card_id", "card_id"), "card_id")
                 .where(F.col("created_at") >= F.col("at"))
                 .groupBy("source_transaction_id", F.col("to_card_id").alias("card_id"))
@@ -125,43 +120,40 @@ SELECT src AS source_transaction_id, card AS card_id, CAST(min(h) AS INTEGER) AS
 """
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             check_every: int = 5) -> DataFrame:
-    """PageRank of a weighted directed graph (``src``, ``dst``, ``w``).
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+             rounds_per_job: int = 12, max_rounds: int = 600) -> DataFrame:
+    """PageRank of the nodes of a directed graph, links weighted by ``w`` (src, dst, w).
 
-    rank(v) = (1 - d)/N + d * (sum over u of rank(u) * w(u,v) / W(u) + D/N), with D
-    the rank held by nodes without out-edges. Iterates until the L1 change of one
-    round is below ``tol``; the dangling mass is a one-row aggregate joined back, so
-    a round needs no action, and convergence is checked every ``check_every`` rounds.
+    Mass from nodes without out-links is spread evenly, which only scales all ranks by
+    one factor. So it is left out of the rounds, where each node gets
+    ``(1 - damping) / N`` plus the damped inflow, and the result is divided by its sum. A
+    round is one join and one aggregation; several rounds run in one job, until the sum
+    of changes over a job is below ``tolerance``.
     """
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
-    nodes = edges.select(F.col("src").alias("id")).unionByName(
-        edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = _cut(nodes.join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("_out")),
-                            "id", "left"))
+    out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    links = written(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("_share")), "rank-links")
+    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     n = nodes.count()
-    ranks = _cut(nodes.select("id", "_out", F.lit(1.0 / n).alias("rank")))
-    rounds = 0
-    while True:
-        prev = ranks
-        for _ in range(check_every):
-            dangling = ranks.where(F.col("_out").isNull()).agg(
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D")).withColumn("_k", F.lit(1))
-            flow = (norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p"))
-                                                           .alias("_in")))
-            # The dangling mass is one row, so broadcasting it is bounded.
-            ranks = (ranks.select("id", "_out", F.lit(1).alias("_k")).join(flow, "id", "left")
-                     .join(F.broadcast(dangling), "_k"))
-            ranks = ranks.select("id", "_out", (F.lit((1 - damping) / n) + damping * (
-                F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_D") / n)).alias("rank"))
-            rounds += 1
-        ranks = _cut(ranks)
-        last_delta = (ranks.join(prev.select("id", F.col("rank").alias("_p")), "id")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("_p")))).collect()[0][0])
-        if last_delta / check_every < tol:
-            return ranks.select("id", "rank")
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    base = (1 - damping) / n
+    ranks = written(links.select(F.col("dst").alias("id"), F.lit(base).alias("rank")).distinct(), "ranks")
+    for _ in range(0, max_rounds, rounds_per_job):
+        new = ranks
+        for _ in range(rounds_per_job):
+            # A node without in-links keeps the base, so it needs no row.
+            inflow = F.sum(F.col("_share") * F.coalesce("rank", F.lit(base)))
+            new = (links.join(new.withColumnRenamed("id", "src"), "src", "left").groupBy(F.col("dst").alias("id"))
+                   .agg((F.lit(base) + damping * inflow).alias("rank")))
+        new = written(new, "ranks")
+        moved = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
+                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        ranks = new
+        if moved < tolerance:
+            break
+    ranks = nodes.join(ranks, "id", "left").withColumn("rank", F.coalesce("rank", F.lit(base)))
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def card_risk_rank(transactions: DataFrame) -> DataFrame:
