@@ -138,7 +138,7 @@ def welcome_logs(new_users: DataFrame) -> DataFrame:
                             .alias("message"), "created_at")
 
 
-def _ordered_card_rows(transactions: DataFrame, context: int, block_rows: int) -> DataFrame:
+def ordered_card_rows(transactions: DataFrame, context: int, block_rows: int) -> DataFrame:
     cur = current_transactions(transactions.select(
         "id", "from_card_id", "amount", "created_at", "recorded_at")).drop("recorded_at")
     return sequence_blocks(cur, "from_card_id", ["created_at", "id"], context, block_rows)
@@ -149,7 +149,7 @@ def velocity_hits(transactions: DataFrame, policy: Policy = DEFAULT_POLICY,
     """Current transactions whose card made ``velocity_count`` transactions (this one
     included) within the window, ordered by (created_at, id): (id, from_card_id)."""
     back = policy.velocity_count - 1
-    rows = _ordered_card_rows(transactions, back, block_rows)
+    rows = ordered_card_rows(transactions, back, block_rows)
     earlier = F.lag("created_at", back).over(block_window("from_card_id"))
     window = F.expr(f"INTERVAL {policy.velocity_window_seconds} SECONDS")
     return (rows.withColumn("_earlier", earlier)
@@ -185,7 +185,7 @@ def anomalous_activity(transactions: DataFrame, policy: Policy = DEFAULT_POLICY,
     """Transactions above ``anomaly_factor`` times the card's integer mean over its up
     to ``anomaly_history`` previous transactions (non-null amounts)."""
     n = policy.anomaly_history
-    rows = _ordered_card_rows(transactions, n, block_rows)
+    rows = ordered_card_rows(transactions, n, block_rows)
     frame = block_window("from_card_id").rowsBetween(-n, -1)
     prior = F.expr("_psum div _pcnt")
     return (rows.withColumn("_psum", F.sum("amount").over(frame))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.functions import clock
-from bankflow.operators import activity, models, operations, rules, settlement, synthetic
+from bankflow.operators import activity, history, models, operations, rules, settlement, synthetic
 from bankflow.operators.ledger import Change, apply_postings, next_users
 from bankflow.policy import DEFAULT_POLICY
 from bankflow.sources.store import publish_snapshot
@@ -140,6 +140,8 @@ CHANGES: dict[str, Callable[[BankTables, Run], Change]] = {
     "block_over_limit": lambda t, run: Change(rules.block_over_limit(t.cards), {"cards": rules.apply_blocks(t.cards)}),
     "apply_card_changes": lambda t, run: Change(
         changed := rules.apply_card_changes(t.cards, t.card_changes), {"cards": changed}),
+    "card_state_history": lambda t, run: Change(
+        states := history.card_state_history(t.cards, t.card_changes), {}, {"card_states": states}),
     "refresh_last_activity": _last_activity,
     "flag_large_transactions": _large,
     "velocity_alerts": _velocity,

@@ -8,12 +8,14 @@ table versions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bankflow.operators import (activity, approx, graph, models, operations, quality, reports, rules,
-                                settlement, synthetic)
+from bankflow.operators import (activity, approx, graph, history, models, operations, quality, reports, rules,
+                                settlement, synthetic, tuning)
 from bankflow.session import checkpoint_dir
 from bankflow.sources import ingest, store
 from bankflow.sources.tables import BankTables, table_path
@@ -78,6 +80,21 @@ def customer_retention_risk(spark: SparkSession, base: str,
     return reports.customer_retention_risk(_t(spark, base).users, as_of)
 
 
+STANDING_REPORTS = [user_financial_status, fraudulent_activities, bank_daily_summary, blocked_user_details,
+                    active_loans, card_usage_analytics, vip_customer_service, upcoming_payments, user_monitoring,
+                    customer_retention_risk]
+
+
+def publish_report_views(spark: SparkSession, base: str) -> DataFrame:
+    """Make each standing report readable by its name in ``spark.sql``; a second run
+    replaces the views. Returns ``view_name, row_count`` as read through each view."""
+    for report in STANDING_REPORTS:
+        report(spark, base).createOrReplaceTempView(report.__name__)
+    counts = [spark.table(r.__name__).agg(F.lit(r.__name__).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
+              for r in STANDING_REPORTS]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Activity reports.
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
@@ -312,6 +329,23 @@ def daily_close(spark: SparkSession, base: str, as_of=SNAPSHOT_AS_OF) -> DataFra
                                   as_of).result
 
 
+# History.
+
+def card_state_history(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return history.card_state_history(t.cards, t.card_changes)
+
+
+def monthly_card_statements(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return history.monthly_card_statements(t.cards, t.card_transactions)
+
+
+def tune_fraud_rules(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return tuning.tune_fraud_rules(t.card_transactions, t.fraud_detection)
+
+
 # Synthetic data, sized by the given tables.
 
 GENERATOR_SEED = 20260701
