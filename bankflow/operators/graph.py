@@ -121,7 +121,7 @@ SELECT src AS source_transaction_id, card AS card_id, CAST(min(h) AS INTEGER) AS
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             rounds_per_job: int = 12, max_rounds: int = 600) -> DataFrame:
+             rounds_per_job: int = 6, max_rounds: int = 600) -> DataFrame:
     """PageRank of the nodes of a directed graph, links weighted by ``w`` (src, dst, w).
 
     Mass from nodes without out-links is spread evenly, which only scales all ranks by
