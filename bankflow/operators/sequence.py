@@ -10,10 +10,10 @@ most ``context`` rows back gives exactly the same answer as a window over the wh
 key, while no partition exceeds ``block_rows + context`` rows.
 
 Steps (all DataFrame operations):
-1. count rows per (key, day) - partial aggregation absorbs hot keys;
-2. running total of those counts per key gives each day's starting position (one
-   row per key and day, bounded by the history length);
-3. position of a row = day offset + its rank within (key, day);
+1. count rows per (key, minute) - partial aggregation absorbs hot keys;
+2. running total of those counts per key gives each minute's starting position (one
+   row per key and active minute, bounded by the history length);
+3. position of a row = minute offset + its rank within (key, minute);
 4. block = position div block_rows; the tail of each block is duplicated forward.
 """
 
@@ -28,12 +28,12 @@ def sequence_blocks(df: DataFrame, key: str, order: list[str], context: int,
     """Return ``df`` with ``_seq`` (0-based position within ``key`` by ``order``),
     ``_block`` and ``_context`` (true for copied rows that only serve as history).
 
-    ``bucket`` is a column name (default: the date of ``order[0]``) used to spread a
+    ``bucket`` is a column name (default: the minute of ``order[0]``) used to spread a
     key's ranking over several tasks; it must be monotone in ``order``.
     """
     if context >= block_rows:
         raise ValueError("context must be smaller than block_rows")
-    bcol = F.col(bucket) if bucket else F.to_date(F.col(order[0]))
+    bcol = F.col(bucket) if bucket else F.date_trunc("minute", F.col(order[0]))
     framed = df.withColumn("_bucket", bcol)
     counts = framed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
