@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,12 @@ _FOLD = np.array([i + 32 if 65 <= i < 91 else i if 97 <= i < 123 or i >= 128 els
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of the three bytes from each byte on, offsets of rows, and which buckets
-    count: those inside one row that start with a letter or lead into a word."""
-    data, offsets = text_buffers(texts)
+    count: those around a letter with another beside it. Rows get a blank on either side."""
+    data, offsets = text_buffers(pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " "))
     folded = np.concatenate([_FOLD[data], np.full(2, 32, np.uint32)])
     code = (folded[:-2] << 16) | (folded[1:-1] << 8) | folded[2:]
     bucket = (code * np.uint32(2654435761)) >> np.uint32(18)
     counts = (folded[1:-1] != 32) & ((folded[:-2] != 32) | (folded[2:] != 32))
-    ends = offsets[1:]
-    for back in (1, 2):
-        counts[ends[ends - back >= offsets[:-1]] - back] = False
     return bucket, offsets, counts
 
 
@@ -127,7 +125,7 @@ def identify(docs: DataFrame, host: str, declared: str | None, model: pd.DataFra
     ``host`` and ``declared`` name columns with the host (or source) and the language that
     the markup declares; both may hold nulls. Without ``model``, one is trained on the rows
     with a declared language. A document is accepted if its text has letters, some
-    language explains it better than chance would, and the best one reaches
+    language explains it about as well as chance or better, and the best one reaches
     ``least_confidence``. Texts without letters, and null ones, have a null language and are
     not accepted; so are all texts if there is nothing to train on.
     """
@@ -161,7 +159,8 @@ def identify(docs: DataFrame, host: str, declared: str | None, model: pd.DataFra
     scores = reduce(add, [F.coalesce("prior", even), F.coalesce("says", even)], F.col("likelihood"))
     best = lambda c: F.element_at(F.array(*map(F.lit, languages)), F.array_position(c, F.array_max(c)).cast("int"))
     letters = F.col("trigrams") > 0
-    chance = F.array_max("likelihood") > -weight * float(np.log(BUCKETS)) * F.col("trigrams")
+    # A short text with names and numbers may fall slightly below chance; that proves nothing.
+    chance = F.array_max("likelihood") > -weight * (float(np.log(BUCKETS)) * F.col("trigrams") + 20)
     return (rows.join(priors, "host", "left").join(says, "declared", "left")
             .withColumn("share", _normal(scores)).withColumn("top", F.array_max("share"))
             .select("doc_id", F.when(letters, best(F.col("share"))).alias("language"),
