@@ -1,6 +1,6 @@
 """Search for benchmark items inside training documents.
 
-Every window of an item's size gets a 64-bit SimHash of its word pairs. Fingerprints within
+Windows of the items' sizes get a 64-bit SimHash of their word pairs. Fingerprints within
 a Hamming radius of an item's are found through blocks of 16 bits: of four blocks, one
 must differ by a quarter of the radius at most, so a table of those values misses none.
 The windows found are then compared exactly, by the weighted similarity of their five-word
@@ -49,12 +49,16 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items prepared for the search."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], radius: int, step: float, size: int):
+    def __init__(self, ids: list[int], texts: list[str | None], radius: int, step: float, size: int, percent: int):
         words, rows = word_hashes(pa.array(texts, pa.string()), PLAIN)
         self.ids, self.size, self.radius = ids, size, radius
         self.words = np.diff(rows)
         shingles, bounds = shingle_hashes(words, rows, size)
         self.shingles = [Counter(shingles[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+        self.known = np.unique(shingles)
+        # Shared shingles that similarity takes at least; a shorter item has one of its own kind.
+        self.needed = np.where(self.words >= size, -(-percent * (self.words - size + 1) // 100), 0)
+        self.step = step
         self.windows: list[Window] = []
         marks = np.zeros(len(ids), np.uint64)
         for k in np.argsort(self.words, kind="stable"):
@@ -71,6 +75,10 @@ class Items:
             blocks = w.marks.view(np.uint16).reshape(-1, 4)
             w.near = np.array([np.any([_NEAR[radius // 4][values ^ v] for v in blocks[:, b]], axis=0) for b in range(4)])
 
+    def slack(self, item: int) -> int:
+        """How far from a window's start the item itself may start."""
+        return int(self.words[item] * (self.step - 1)) + 3
+
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         """Shared weight over joint weight, where a shingle weighs as often as it occurs."""
         mine, other = Counter(shingles.tolist()), self.shingles[item]
@@ -78,40 +86,52 @@ class Items:
         return shared / (mine.total() + other.total() - shared)
 
 
-def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, chunk: int = 1 << 14):
-    """Yield (window start, item) for windows within the radius. A row shorter than an
-    item is one window."""
+def _running_votes(pairs: np.ndarray, kind: type) -> np.ndarray:
+    """Votes of all pairs before each one. Sums of windows hold even if these wrap around."""
+    sums = np.zeros((64, len(pairs) + 1), kind)
+    for k in range(64):  # in the order of _votes: bytes in turn, the highest bit first
+        bit = (pairs >> np.uint64(8 * (k // 8) + 7 - k % 8)).astype(np.int8) & np.int8(1)
+        np.cumsum(2 * bit - np.int8(1), dtype=kind, out=sums[k, 1:])
+    return np.ascontiguousarray(sums.T)
+
+
+def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, stride: int = 3, chunk: int = 1 << 14):
+    """Yield (window start, item) for windows within the radius, at every ``stride``-th word
+    and around which enough shingles of benchmark items occur at all. A row shorter than
+    an item is one window."""
     pairs = shingle_hashes(words, np.array([0, len(words)]), 2)[0]
-    narrow = max(w.words for w in items.windows) <= 127
-    kind = np.int8 if narrow else np.int32
-    sums = np.zeros((len(pairs) + 1, 64), kind)
-    np.cumsum(_votes(pairs), axis=0, dtype=kind, out=sums[1:])  # sums of windows hold even if these wrap around
+    sums = _running_votes(pairs, np.int8 if items.windows[-1].words <= 127 else np.int32)
+    seen = np.isin(shingle_hashes(words, np.array([0, len(words)]), items.size)[0], items.known)
+    seen = np.concatenate([[0], np.cumsum(seen), np.full(items.size, seen.sum())])
+
+    def enough(starts: np.ndarray, item: int) -> np.ndarray:
+        slack = items.slack(item)
+        first, last = np.maximum(starts - slack, 0), np.minimum(starts + items.words[item] + slack, len(words))
+        return starts[seen[last] - seen[first] >= items.needed[item]]
+
     last = np.repeat(rows[1:], np.diff(rows))
-    first = np.repeat(rows[:-1], np.diff(rows))
-    at = np.arange(len(words))
     for w in items.windows:
-        whole = at + w.words <= last
-        for a in range(0, len(words), chunk):
-            b = min(a + chunk, len(words))
-            n = w.words - 1
-            end = min(b + n - 1, len(pairs))
-            marks = _fingerprints(sums[a + n:end + 1] - sums[a:end + 1 - n]) if end + 1 > a + n else np.zeros(0, np.uint64)
+        n = w.words - 1
+        for a in range(0, len(pairs) + 1 - n, chunk):
+            b = min(a + chunk, len(pairs) + 1 - n)
+            marks = _fingerprints(sums[a + n:b + n:stride] - sums[a:b:stride])
             blocks = marks.view(np.uint16).reshape(-1, 4)
             hit = w.near[0][blocks[:, 0]] | w.near[1][blocks[:, 1]] | w.near[2][blocks[:, 2]] | w.near[3][blocks[:, 3]]
-            hit = np.flatnonzero(hit & whole[a:a + len(hit)])
+            hit = np.flatnonzero(hit)
+            hit = hit[a + stride * hit + w.words <= last[a + stride * hit]]
+            near = marks[hit]
             for mark, item in zip(w.marks, w.items):
-                for start in hit[np.bitwise_count(marks[hit] ^ mark) <= items.radius]:
-                    yield a + int(start), item
-        for start in np.flatnonzero((at == first) & ~whole):
-            end = last[start] - 1
-            if end > start:
-                mark = _fingerprints((sums[end] - sums[start])[None])[0]
-                for item in np.flatnonzero(np.bitwise_count(w.marks ^ mark) <= items.radius):
-                    yield int(start), w.items[item]
+                close = hit[np.bitwise_count(near ^ mark) <= items.radius]
+                for start in enough(a + stride * close, item) if len(close) else ():
+                    yield int(start), item
+        for row in np.flatnonzero((np.diff(rows) < w.words) & (np.diff(rows) > 1)):
+            mark = _fingerprints((sums[rows[row + 1] - 1] - sums[rows[row]])[None])[0]
+            for k in np.flatnonzero(np.bitwise_count(w.marks ^ mark) <= items.radius):
+                yield int(rows[row]), w.items[k]
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 75, size: int = 5, radius: int = 15,
-               step: float = 1.06, block_items: int = 20_000) -> DataFrame:
+               step: float = 1.12, block_items: int = 20_000) -> DataFrame:
     """``doc_id, item_id, start, words, similarity``: the best window of each document for
     each item of ``item_id, text`` that is at least ``percent`` similar; ``start`` counts
     words. Windows have the size of the items, to within ``step``.
@@ -133,7 +153,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 75, size: i
 
 def _search(docs, ids, texts, percent, size, radius, step) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(ids, texts, radius, step, size)
+        items = Items(ids, texts, radius, step, size, percent)
         for batch in batches if items.windows else ():
             for part in by_size(batch, "text", 1 << 20):
                 words, rows = word_hashes(part.column("text"), PLAIN)
@@ -142,7 +162,7 @@ def _search(docs, ids, texts, percent, size, radius, step) -> DataFrame:
                 for near, item in _candidates(items, words, rows) if len(words) else ():
                     row = int(np.searchsorted(rows, near, "right")) - 1
                     n = int(items.words[item])
-                    slack = int(n * (step - 1)) + 2
+                    slack = items.slack(item)
                     for start in range(max(near - slack, rows[row]), near + slack + 1):
                         end = min(start + n, int(rows[row + 1]))
                         if (start, item) in tried or start >= end:
