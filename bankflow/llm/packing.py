@@ -120,7 +120,7 @@ def halved(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int
 
 
 def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
-         cut: bool = True, context: str | None = None, block_tokens: int = 1 << 22) -> DataFrame:
+         cut: bool = True, context: str | None = None, block_tokens: int = 1 << 21) -> DataFrame:
     """Pack ``text`` of every row, followed by ``end_id``; returns a row per piece (PIECES).
 
     For instruction data, ``context`` names a column whose text comes first and bears no
@@ -141,7 +141,7 @@ def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limi
         held: list[tuple] = []
         size = 0
         for batch in batches:
-            for part in by_size(batch, "text", 1 << 23):
+            for part in by_size(batch, "text", 1 << 22):
                 ids, bounds = enc.encode(part.column("text"), end_id)
                 losses = np.diff(bounds)
                 if "context" in columns:

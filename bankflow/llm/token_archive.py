@@ -87,7 +87,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             out.write(MAGIC + hashlib.sha256(dictionary).digest() + bytes([int(width[-1])]))
             place = len(MAGIC) + 33
             for batch in _chain(first, batches):
-                for part in by_size(batch, "text", 1 << 23):
+                for part in by_size(batch, "text", 1 << 22):
                     ids, rows = enc.encode(part.column("text"), end_id)
                     ids = ids.astype(width)
                     frames = [pack(ids[a:b]) for a, b in zip(rows[:-1], rows[1:])]

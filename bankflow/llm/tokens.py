@@ -30,7 +30,7 @@ _MARK = np.array([0x21 <= i < 0x7F and i != 0x27 and not chr(i).isalnum() for i
 class Encoder:
     """Encodes texts with the tokenizer in a file; special strings are ordinary text."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
