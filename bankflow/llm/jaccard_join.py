@@ -44,57 +44,69 @@ def _extra(n: np.ndarray) -> np.ndarray:
     return np.maximum(1, 15 * n // 100)
 
 
-def shingle_facts(docs: DataFrame, percent: int, size: int) -> DataFrame:
+def _block(held: list[tuple], percent: int) -> pa.RecordBatch:
+    doc_id = pa.concat_arrays([h[0] for h in held])
+    n, first, low, high, also = (np.concatenate([h[k] for h in held]) for k in range(1, 6))
+    row = np.repeat(np.arange(len(n)), first)
+    values, back, count = np.unique(low, return_inverse=True, return_counts=True)
+    alone = count[back] == 1
+    asked, marks = np.bincount(row[alone], minlength=len(n)), values[count > 1]
+    whole = lambda x, last: pa.array(np.append(x, last).astype(np.int64))
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(asked), [asked.sum() + len(marks)]]).astype(np.int32)),
+        pa.array(np.concatenate([low[alone], marks]).view(np.int64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([doc_id, pa.nulls(1, pa.int64())]), whole(n, -1), whole(high.view(np.int64), 0),
+         whole(also.view(np.int64), 0), whole(_extra(_least_overlap(n, percent)), 0), whole(first - asked, 0), lists],
+        names=[c.split()[0] for c in FACTS.split(", ")])
+
+
+def shingle_facts(docs: DataFrame, percent: int, size: int, block_hashes: int = 1 << 20) -> DataFrame:
     """One row per document: set size ``n``, a 128-bit fingerprint (``high, low``), and the
     lowest hashes of its set. In every order of shingles, the first common ones of two
     similar sets are among the first ``n - overlap + k`` of either, ``k`` at least. Hashes
     that a block of documents repeats are counted in ``known``; the others are ``asked``
     of all blocks. A row with ``n = -1`` passes on what a block repeats, once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, hashes = [], 0
         for batch in batches:
             for part in by_size(batch, "text"):
                 sets, rows = distinct_sorted(*shingle_hashes(*word_hashes(part.column("text")), size))
                 n = np.diff(rows)
                 first = np.minimum(n, n - _least_overlap(n, percent) + _extra(n))
                 low = sets[np.arange(first.sum()) + np.repeat(rows[:-1] - np.cumsum(first) + first, first)]
-                row = np.repeat(np.arange(len(n)), first)
-                values, back, count = np.unique(low, return_inverse=True, return_counts=True)
-                alone = count[back] == 1
-                asked = np.bincount(row[alone], minlength=len(n))
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])
                         for x in (sets, (sets ^ (sets >> np.uint64(29))) * np.uint64(0x9FB21C651E98DF25))]
-                marks = values[count > 1]
-                whole = lambda x, last: pa.array(np.append(x, last).astype(np.int64))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(asked), [asked.sum() + len(marks)]]).astype(np.int32)),
-                    pa.array(np.concatenate([low[alone], marks]).view(np.int64)))
-                high_low = [whole((s[rows[1:]] - s[rows[:-1]]).view(np.int64), 0) for s in sums]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([part.column("doc_id"), pa.nulls(1, pa.int64())]), whole(n, -1), *high_low,
-                     whole(_extra(_least_overlap(n, percent)), 0), whole(first - asked, 0), lists],
-                    names=[c.split()[0] for c in FACTS.split(", ")])
+                held.append((part.column("doc_id"), n, first, low, *(s[rows[1:]] - s[rows[:-1]] for s in sums)))
+                hashes += len(low)
+                if hashes > block_hashes:
+                    yield _block(held, percent)
+                    held, hashes = [], 0
+        if held:
+            yield _block(held, percent)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, FACTS)
 
 
 def shared_enough(facts: DataFrame) -> DataFrame:
-    """Ids of documents with ``need`` lowest hashes that other documents have as well."""
+    """Ids of documents with ``need`` lowest hashes that other documents have as well.
+    Documents whose own block settles that only answer for the others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(b.column(0).to_numpy(), b.column(1).fill_null(0).to_numpy(zero_copy_only=False),
                  b.column(2).to_numpy(zero_copy_only=False)) for b in batches if b.num_rows]
         if not held:
             return
-        value, doc_id, block = (np.concatenate(x) for x in zip(*held))
+        value, doc_id, settled = (np.concatenate(x) for x in zip(*held))
         del held
         order = np.argsort(value)
         value, same = value[order], np.zeros(len(order), bool)
         same[1:] = value[1:] == value[:-1]
         same[:-1] |= same[1:]
-        ids, n = np.unique(doc_id[order[same & ~block[order]]], return_counts=True)
+        ids, n = np.unique(doc_id[order[same & ~settled[order]]], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n.astype(np.int64))], names=["doc_id", "found"])
 
-    asked = facts.select(F.explode("asked").alias("value"), "doc_id", (F.col("n") < 0).alias("block"))
-    found = (asked.where("block or doc_id is not null").repartition("value")
+    asked = facts.select(F.explode("asked").alias("value"), "doc_id", ((F.col("n") < 0) | (F.col("known") >= F.col("need"))).alias("settled"))
+    found = (asked.where("settled or doc_id is not null").repartition("value")
              .mapInArrow(count, "doc_id long, found long").groupBy("doc_id").agg(F.sum("found").alias("found")))
     return (facts.where("n > 0").join(found, "doc_id", "left")
             .where(F.col("known") + F.coalesce("found", F.lit(0)) >= F.col("need")).select("doc_id").distinct())
@@ -112,8 +124,9 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, id, n``: the lists to merge. Of a set's shingles in ascending frequency,
-    all but ``overlap - 1`` are listed, less those that no other set has."""
+    """``shingle, id, n, left``: the lists to merge. Of a set's shingles in ascending
+    frequency, all but ``overlap - 1`` are listed, less those that no other set has;
+    ``left`` counts the set's shingles from this one on."""
     postings = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = written(postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), "shingle-frequency")
     mine = Window.partitionBy("id")
@@ -121,7 +134,14 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("shared", F.count(F.lit(1)).over(mine))
             .withColumn("place", F.row_number().over(mine.orderBy("df", "shingle")))
             .where(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1)
-            .select("shingle", "id", "n"))
+            .select("shingle", "id", "n", (F.col("shared") - F.col("place") + 1).alias("left")))
+
+
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether a shingle can be the first one that two similar sets have in common: enough
+    of both must be left for the overlap they need. Some list passes for each similar
+    pair, while heavily edited copies fail in the long lists of their group."""
+    return (100 + percent) * F.least(f"{a}left", f"{b}left") >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
 
 def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,10 +158,9 @@ def _pair(a: Column, b: Column) -> list[Column]:
 
 def link(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``id, label``: the smallest id that each listed set reaches through links."""
-    fits = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"))
+    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "n", "left")).alias("head"))
     tried = written(lists.join(written(heads, "list-heads"), "shingle")
-                    .where((F.col("id") != F.col("head.id")) & fits(F.col("n"), F.col("head.n")))
+                    .where((F.col("id") != F.col("head.id")) & _possible("", "head.", percent))
                     .select(*_pair(F.col("id"), F.col("head.id"))).distinct(), "head-pairs")
     links = written(_near(tried, sets, percent), "head-links")
     nodes = lists.select("id").distinct()
@@ -153,7 +172,7 @@ def link(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     labelled = labelled.join(mixed, "shingle", "left_semi")
     a, b = labelled.alias("a"), labelled.alias("b")
     rest = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-            .where((F.col("a.label") < F.col("b.label")) & fits(F.col("a.n"), F.col("b.n")))
+            .where((F.col("a.label") < F.col("b.label")) & _possible("a.", "b.", percent))
             .select(*_pair(F.col("a.id"), F.col("b.id"))).distinct().join(tried, ["src", "dst"], "left_anti"))
     more = written(_near(rest, sets, percent), "other-links")
     return connected_components(nodes, links.unionByName(more))
@@ -163,7 +182,8 @@ def near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``.
 
     ``component_id`` is the smallest id reachable through links of at least ``percent``
-    similarity. Texts without words, null texts and rows without an id link with nothing.
+    similarity. Texts without words and null texts link with nothing. Nor do rows without an
+    id, whose ``component_id`` is null.
     Rows with equal ids are one document, linked by any of their texts.
     """
     facts = written(shingle_facts(docs, percent, size), "shingle-facts")
@@ -179,7 +199,7 @@ def near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
                .select("high", "low", "n", F.coalesce("label", "first").alias("component_id")))
     return (rows.join(classes, ["high", "low", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def first_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
