@@ -97,8 +97,9 @@ def _running_votes(pairs: np.ndarray, kind: type) -> np.ndarray:
 
 def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, stride: int = 3, chunk: int = 1 << 14):
     """Yield (window start, item) for windows within the radius, at every ``stride``-th word
-    and around which enough shingles of benchmark items occur at all. A row shorter than
-    an item is one window."""
+    and around which enough shingles of benchmark items occur at all. Each row's first and
+    last windows are always among them: a row about as long as an item may have no others.
+    A row shorter than an item is one window."""
     pairs = shingle_hashes(words, np.array([0, len(words)]), 2)[0]
     sums = _running_votes(pairs, np.int8 if items.windows[-1].words <= 127 else np.int32)
     seen = np.isin(shingle_hashes(words, np.array([0, len(words)]), items.size)[0], items.known)
@@ -109,21 +110,28 @@ def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, stride: int =
         first, last = np.maximum(starts - slack, 0), np.minimum(starts + items.words[item] + slack, len(words))
         return starts[seen[last] - seen[first] >= items.needed[item]]
 
+    def alike(w: Window, starts: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
+        blocks = marks.view(np.uint16).reshape(-1, 4)
+        hit = w.near[0][blocks[:, 0]] | w.near[1][blocks[:, 1]] | w.near[2][blocks[:, 2]] | w.near[3][blocks[:, 3]]
+        hit = np.flatnonzero(hit)
+        hit = hit[starts[hit] + w.words <= last[starts[hit]]]
+        near = marks[hit]
+        for mark, item in zip(w.marks, w.items):
+            close = hit[np.bitwise_count(near ^ mark) <= items.radius]
+            for start in enough(starts[close], item) if len(close) else ():
+                yield int(start), item
+
     last = np.repeat(rows[1:], np.diff(rows))
     for w in items.windows:
         n = w.words - 1
         for a in range(0, len(pairs) + 1 - n, chunk):
             b = min(a + chunk, len(pairs) + 1 - n)
-            marks = _fingerprints(sums[a + n:b + n:stride] - sums[a:b:stride])
-            blocks = marks.view(np.uint16).reshape(-1, 4)
-            hit = w.near[0][blocks[:, 0]] | w.near[1][blocks[:, 1]] | w.near[2][blocks[:, 2]] | w.near[3][blocks[:, 3]]
-            hit = np.flatnonzero(hit)
-            hit = hit[a + stride * hit + w.words <= last[a + stride * hit]]
-            near = marks[hit]
-            for mark, item in zip(w.marks, w.items):
-                close = hit[np.bitwise_count(near ^ mark) <= items.radius]
-                for start in enough(a + stride * close, item) if len(close) else ():
-                    yield int(start), item
+            yield from alike(w, np.arange(a, b, stride), _fingerprints(sums[a + n:b + n:stride] - sums[a:b:stride]))
+        long = np.diff(rows) >= w.words
+        ends = np.union1d(rows[:-1][long], rows[1:][long] - w.words)
+        for a in range(0, len(ends), chunk):
+            starts = ends[a:a + chunk]
+            yield from alike(w, starts, _fingerprints(sums[starts + n] - sums[starts]))
         for row in np.flatnonzero((np.diff(rows) < w.words) & (np.diff(rows) > 1)):
             mark = _fingerprints((sums[rows[row + 1] - 1] - sums[rows[row]])[None])[0]
             for k in np.flatnonzero(np.bitwise_count(w.marks ^ mark) <= items.radius):

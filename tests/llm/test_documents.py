@@ -139,6 +139,20 @@ def test_benchmark_items_are_found(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(first))
 
 
+def test_documents_that_are_just_an_item(spark):
+    items = [prose(f"whole{n}", n) for n in range(15, 60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts, want = [], set()
+    for before in range(3):  # words ahead of a document in its batch must not matter
+        for k, item in enumerate(items):
+            for text in (item, f"{item} more", f"more {item}"):
+                texts += [text, " ".join(["pad"] * ((before - len(text.split())) % 3))]
+                want.add((len(texts) - 2, k))
+        texts.append("pad")
+    got = decontamination.find_items(documents(spark, texts).coalesce(1), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+
+
 def test_search_without_items_or_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_items(documents(spark, ODD), none).count() == 0
