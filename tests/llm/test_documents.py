@@ -174,3 +174,20 @@ def test_licences_and_inheritance(spark):
         "s/LICENSE": (None, None), None: (None, None), "/r/e.c": (None, None), "top.c": (None, None),
         "r/x/y/same": ("GPL-3.0-only", "r/x/COPYING.txt")}
     assert license_scan.licenses(table.limit(0)).count() == 0
+
+
+def test_licences_are_told_apart(spark):
+    gnu = ("# This file is part of a made-up program.\n#\n# This program is free software; you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n"
+           "# (at your option) any later version.\nrun")
+    texts = license_scan.TEXTS
+    want = {
+        "a.c": ("// SPDX-License-Identifier: Apache-2.0\nx", "Apache-2.0"), "b.c": ("/* SPDX-License-Identifier: (MIT OR ISC) */", "(MIT OR ISC)"),
+        "c.c": ("GNU General Public License, version 2", "GPL-2.0-only"), "d.sh": (gnu.format("General", 2), "GPL-2.0-or-later"),
+        "e.sh": (gnu.format("Lesser General", "2.1"), "LGPL-2.1-or-later"), "f.sh": (gnu.format("Affero General", 3), "AGPL-3.0-or-later"),
+        "g.txt": ("      Apache License\n   Version 2.0, January 2004\n\n" + prose(1), "Apache-2.0"), "h.txt": ("mit\nLicense\nversion 2", None)}
+    want |= {f"{name}/LICENSE": (f"Copyright (c) 2020 Some One\n\n{text}", name) for name, (text,) in texts.items()}
+    want |= {f"src/{name}.c": (f"/*\n * Copyright 2020 Some One\n *\n * {text.strip()}\n */\nint x;", name) for name, (text,) in texts.items() if len(text) < 2500}
+    table = spark.createDataFrame([(k, p, t) for k, (p, (t, _)) in enumerate(want.items())], "doc_id long, path string, text string")
+    got = {r.path: r.license for r in license_scan.licenses(table).collect()}
+    assert got == {p: name for p, (_, name) in want.items()}
