@@ -37,17 +37,20 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bucket, offsets, counts
 
 
-def train(docs: DataFrame, label: str = "lang", sample_rows: int = 20_000, least_rows: int = 5) -> pd.DataFrame:
+def train(docs: DataFrame, label: str = "lang", sample_rows: int = 5_000, least_rows: int = 5) -> pd.DataFrame:
     """Log-probability of each bucket of byte trigrams (rows) in each language (columns).
 
-    Trained on about ``sample_rows`` labelled rows, picked by a hash of their id, so the
-    cost does not grow with the corpus. Labels with fewer than ``least_rows`` rows in the
-    sample are left out.
+    Trained on all rows of a label, or on about ``sample_rows`` of them if it has more, picked
+    by a hash. So the cost does not grow with the corpus, and a rare language is known however
+    large the others are. Labels with fewer than ``least_rows`` rows are left out.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.trim(F.lower(F.col(label))).alias("label"))
     rows = rows.where("text is not null and label != ''")
-    every = max(1, docs.count() // sample_rows)
-    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text", "label")
+    shares = (rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_rows)
+              .select("label", (F.lit(float(sample_rows)) / F.col("n")).alias("share")))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    # One row for each label, as many as the model has columns.
+    rows = rows.join(F.broadcast(shares), "label").where(place < F.col("share")).select("text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -55,10 +58,9 @@ def train(docs: DataFrame, label: str = "lang", sample_rows: int = 20_000, least
             for part in by_size(batch, "text"):
                 bucket, offsets, counts = _trigrams(part.column("text"))
                 for k, label in enumerate(part.column("label").to_pylist()):
-                    one = totals.setdefault(label, np.zeros(BUCKETS + 1, np.int64))
+                    one = totals.setdefault(label, np.zeros(BUCKETS, np.int64))
                     own = slice(offsets[k], offsets[k + 1])
-                    one[:-1] += np.bincount(bucket[own][counts[own]], minlength=BUCKETS)
-                    one[-1] += 1  # rows
+                    one += np.bincount(bucket[own][counts[own]], minlength=BUCKETS)
         for label, one in totals.items():
             seen = np.flatnonzero(one)
             yield pa.RecordBatch.from_arrays([pa.array([label] * len(seen)), pa.array(seen), pa.array(one[seen])],
@@ -66,9 +68,7 @@ def train(docs: DataFrame, label: str = "lang", sample_rows: int = 20_000, least
 
     found = (rows.mapInArrow(run, "label string, bucket long, n long").groupBy("label", "bucket")
              .agg(F.sum("n").alias("n")))
-    enough = found.where((F.col("bucket") == BUCKETS) & (F.col("n") >= least_rows)).select("label")
-    table = found.join(enough, "label", "left_semi").toPandas()
-    table = table.pivot(index="bucket", columns="label", values="n").reindex(range(BUCKETS)).fillna(0) + 0.1
+    table = found.toPandas().pivot(index="bucket", columns="label", values="n").reindex(range(BUCKETS)).fillna(0) + 0.1
     return np.log(table / table.sum())
 
 

@@ -116,6 +116,13 @@ def test_languages_held_out_and_fused(spark):
     assert got[104].language == "yy"  # its text could be either; its host and declared language decide
 
 
+def test_rare_languages_stay_known_in_a_large_corpus(spark):
+    names = ["xx"] * 1500 + ["yy"] * 6 + ["zz"] * 4 + [None] * 1500
+    texts = [tongue(k, {"xx": "abcdei", "yy": "opqrsu"}.get(name, "ghjklm"), 8) for k, name in enumerate(names)]
+    model = language_id.train(documents(spark, texts, lang=names), sample_rows=100)
+    assert list(model.columns) == ["xx", "yy"]
+
+
 def test_languages_of_nothing(spark):
     none = documents(spark, [], lang="xx", source="s")
     assert language_id.identify(none, "source", "lang").count() == 0
