@@ -41,12 +41,13 @@ def _segments(path: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "0"), "/"), lambda s: s != "")
 
 
-def path_templates(urls: DataFrame, least_rows: int = 5, least_share: float = 0.02) -> DataFrame:
+def path_templates(urls: DataFrame, least_rows: int = 5, least_share: float = 0.02, named: Column | None = None) -> DataFrame:
     """Add ``template``, an array, to rows of ``host, path``.
 
     A segment stays literal if it holds at least ``least_rows`` URLs and ``least_share`` of
     those at its place below the same parent (so a place has a bounded number of literals);
-    others become ``*``. The tree knows a parent by its depth and the segment before.
+    others become ``*``. The tree knows a parent by its depth and the segment before. The first
+    ``named`` segments of a URL stay as they are, however rare.
     """
     nodes = (urls.select("host", F.posexplode(_segments(F.col("path"))).alias("depth", "segment"),
                          _segments(F.col("path")).alias("all"))
@@ -60,8 +61,10 @@ def path_templates(urls: DataFrame, least_rows: int = 5, least_share: float = 0.
     kept = written(kept, "url-literals")
     known = lambda s, i, a: F.array_contains(F.coalesce("literals", F.array().cast("array<string>")),
                                              F.concat_ws("/", i, F.coalesce(F.get(a, i - 1), F.lit("")), s))
+    named = F.lit(0) if named is None else named
+    exact = F.filter(F.split("path", "/"), lambda s: s != "")
     template = F.transform(F.array(_segments(F.col("path"))), lambda a: F.transform(
-        a, lambda s, i: F.when(known(s, i, a), s).otherwise("*")))[0]
+        a, lambda s, i: F.when(i < named, F.get(exact, i)).when(known(s, i, a), s).otherwise("*")))[0]
     return urls.join(kept, "host", "left").withColumn("template", template).drop("literals")
 
 
@@ -94,13 +97,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``page_id, url``.
 
     A matching rule decides (``rules`` maps it to allow or block). URLs that rules decide
-    also serve as labels: any other URL is blocked if its template is rejected. Null urls
+    also serve as labels: any other URL is blocked if its template is rejected. Segments that
+    a rule names stay in the template, as the rule says nothing of other sections. Null urls
     and ones without ``://`` have an empty host and path and are allowed.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
-    urls = written(path_templates(urls.withColumn("ruled", ruled)), "url-templates")
+    named = F.size(F.filter(F.split(F.regexp_extract(F.coalesce("rule", F.lit("")), "(?s)^[^/]*(.*)$", 1), "/"), lambda s: s != ""))
+    urls = written(path_templates(urls.withColumn("ruled", ruled), named=named), "url-templates")
     bad = rejected_templates(urls.where("ruled is not null")
                              .select("host", "template", (F.col("ruled") == "block").cast("long").alias("bad")))
     return (urls.join(bad.withColumn("rejected", F.lit("block")), ["host", "template"], "left")

@@ -68,6 +68,14 @@ def test_rules_and_parts_of_addresses(spark):
         10: ("a.org", "", None, "allow"), 11: ("h.com\n", "/a\nb", None, "allow")}
 
 
+def test_rules_do_not_block_other_rare_sections(spark):
+    paths = [f"/{s}/{'abcdefgh'[k]}.html" for s in ("es", "fr") for k in range(4)] + ["/de/x.html", "/it/y.html"]
+    paths += [f"/en/{'q' * k}.html" for k in range(1, 400)]
+    pages = spark.createDataFrame([(k, f"http://a.net{p}", "", 0, "") for k, p in enumerate(paths)], PAGES)
+    got = url_templates.judge_urls(pages, {"net/es/": "block", "net/fr/": "block"}).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(8))
+
+
 def test_varying_segments_become_wildcards(spark):
     rows = [("h", f"/news/{k}/{'ab'[k % 2]}{'xyzuvw'[k % 6]}") for k in range(40)] + [("h", f"/u{'q' * k}/") for k in range(60)]
     got = url_templates.path_templates(spark.createDataFrame(rows, "host string, path string"), least_rows=10)
