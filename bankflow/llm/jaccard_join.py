@@ -197,12 +197,35 @@ def near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     labels = link(lists, sets, percent)
     classes = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left")
                .select("high", "low", "n", F.coalesce("label", "first").alias("component_id")))
-    return (rows.join(classes, ["high", "low", "n"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    found = (rows.join(classes, ["high", "low", "n"], "left")
+             .select("doc_id", F.col("n").alias("n_shingles"),
+                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    return _joined_by_id(written(found, "row-components"))
+
+
+def _joined_by_id(rows: DataFrame) -> DataFrame:
+    """Unite the components that hold different texts of one document."""
+    split = (rows.groupBy("doc_id").agg(F.min("component_id").alias("src"), F.max("component_id").alias("last"))
+             .where("src < last").select("doc_id", "src"))
+    links = written(rows.join(split, "doc_id").where("src < component_id")
+                    .select("src", F.col("component_id").alias("dst")).distinct(), "split-documents")
+    if links.isEmpty():
+        return rows
+    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    labels = connected_components(nodes, links)
+    return (rows.join(labels, rows["component_id"] == labels["id"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("label", "component_id").alias("component_id")))
 
 
 def first_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """The documents without near copies of ones with a smaller id; all columns stay."""
-    extra = written(near_copies(docs, percent, size).where("doc_id != component_id").select("doc_id"), "extra-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The documents that are no near copies of ones with a smaller id; all columns stay. Of
+    several rows with one id, the one with the smallest text stays. Rows without an id all stay."""
+    groups = written(near_copies(docs, percent, size), "copy-groups")
+    extra = groups.where("doc_id != component_id").select("doc_id")
+    repeated = written(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+                       .where("rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    once = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))
+    return docs.join(extra.union(repeated), "doc_id", "left_anti").select(docs.columns).unionByName(once)

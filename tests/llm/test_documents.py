@@ -56,6 +56,14 @@ def test_near_copies_of_nothing_and_without_ids(spark):
     assert [r.doc_id for r in kept.collect()] == [0] and kept.columns == documents(spark, []).columns
 
 
+def test_rows_with_one_id_are_one_document(spark):
+    rows = [(1, prose(1)), (2, prose(2)), (2, prose(2)), (3, prose(3)), (3, prose(1)), (4, prose(3)), (5, prose(5)), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in jaccard_join.near_copies(docs).collect()}
+    assert got == {(1, 1), (2, 2), (3, 1), (4, 1), (5, 5)}
+    assert sorted(r.doc_id for r in jaccard_join.first_copies(docs).collect()) == [1, 2, 5]
+
+
 def measures(text):
     text = text or ""
     words, seen, repeated = split(text), set(), 0
