@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import decontamination, jaccard_join, language_id, line_quality, packing, token_archive, url_templates, warc_store
+from bankflow.llm import decontamination, jaccard_join, language_id, line_quality, packing, token_archive, toxicity, url_templates, warc_store
 from bankflow.llm.store import new_folder
 from bankflow.llm.tokens import tokenizer_file
 
@@ -66,3 +66,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in the documents, exactly or nearly."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. Every fifth label is kept out of training, to test with."""
+    docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
