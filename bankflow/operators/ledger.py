@@ -47,9 +47,9 @@ def apply_postings(cards: DataFrame, postings: DataFrame | None,
     blocked = (F.coalesce(F.col("is_blocked"), F.lit(False))
                | F.coalesce(F.col("_force"), F.lit(False))
                | (touched & F.col("limit_amount").isNotNull() & (balance > F.col("limit_amount"))))
-    return (out.withColumn("balance", F.when(touched, balance).otherwise(F.col("balance")))
-            .withColumn("is_blocked", F.when(touched | F.col("_force").isNotNull(), blocked)
-                        .otherwise(F.col("is_blocked")))
+    return (out.withColumns({"balance": F.when(touched, balance).otherwise(F.col("balance")),
+                             "is_blocked": F.when(touched | F.col("_force").isNotNull(), blocked)
+                             .otherwise(F.col("is_blocked"))})
             .select(*CARD_COLUMNS))
 
 

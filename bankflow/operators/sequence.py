@@ -19,7 +19,7 @@ Steps (all DataFrame operations):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -86,3 +86,15 @@ def bucketed_prefix(df: DataFrame, key: str, order: list[str], value: str,
             .withColumn("_before", F.col("_off") + F.col("_lb"))
             .withColumn("_before_max", F.greatest(F.col("_prev_max"), F.col("_off") + F.col("_lm")))
             .drop("_lb", "_lm", "_off", "_prev_max"))
+
+
+def numbered(df: DataFrame, name: str, start: int, order: list[str], bucket: Column) -> DataFrame:
+    """Add ``name``: ``start`` + 1, 2, ... by (``bucket``, ``order``). Rows are ranked within
+    their bucket, so buckets should be many and of similar size."""
+    df = df.withColumn("_bucket", bucket)
+    counts = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (df.join(counts, "_bucket").withColumn(name, (F.lit(int(start)) + F.col("_before") + rank).cast("long"))
+            .drop("_bucket", "_before"))

@@ -402,7 +402,12 @@ def judge_new_transactions(new: DataFrame, transactions: DataFrame, cards: DataF
 def _as_change(s: Settlement, tx: DataFrame, transactions: DataFrame, columns: list[str],
                id_offset: int, policy: Policy) -> Change:
     judged = judge_new_transactions(tx, transactions, s.cards, s.alerts, id_offset, policy)
-    return Change(s.outcomes.select(*columns), {"cards": s.cards}, judged | {"postings": s.postings})
+    return Change(s.outcomes.select(*columns), {"cards": s.cards}, judged | {"postings": _named(s.postings, id_offset)})
+
+
+def _named(postings: DataFrame, id_offset: int) -> DataFrame:
+    """Postings with the id of the transaction that their request became."""
+    return postings.withColumn("transaction_id", F.lit(int(id_offset)) + F.col("request_id"))
 
 
 def process_scheduled_payments(scheduled_payments: DataFrame, cards: DataFrame,
@@ -456,7 +461,7 @@ def process_scheduled_payments(scheduled_payments: DataFrame, cards: DataFrame,
                     now.alias("created_at"), now.alias("recorded_at")))
     rows = judge_new_transactions(paid, transactions, s.cards, s.alerts, id_offset, policy)
     return Change(status, {"cards": s.cards, "scheduled_payments": next_payments},
-                  rows | {"postings": s.postings})
+                  rows | {"postings": _named(s.postings, id_offset)})
 
 
 def _first_beyond_limit(outcomes: DataFrame, due: DataFrame, cards: DataFrame, collector: int):

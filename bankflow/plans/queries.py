@@ -8,6 +8,7 @@ table versions.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.operators import (activity, approx, graph, history, models, operations, quality, reports, rules,
-                                settlement, synthetic, tuning)
+                                services, settlement, synthetic, tuning)
+from bankflow.plans import day
 from bankflow.session import checkpoint_dir
 from bankflow.sources import ingest, store
 from bankflow.sources.tables import BankTables, table_path
@@ -316,6 +318,11 @@ def settle_operation_requests(spark: SparkSession, base: str) -> DataFrame:
                                                 t.card_transactions).result
 
 
+def settle_service_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return services.settle_service_requests(t.service_requests, t.users, t.cards).result
+
+
 def process_scheduled_payments(spark: SparkSession, base: str,
                                as_of=SNAPSHOT_AS_OF) -> DataFrame:
     t = _t(spark, base)
@@ -480,3 +487,9 @@ def publish_bank_snapshot(spark: SparkSession, base: str, version: str = "nightl
              "blocked_users", "vip_users", "logs"]
     root = root or checkpoint_dir(spark).rstrip("/") + "/snapshots"
     return store.publish_snapshot(spark, {n: t.table(n) for n in names}, root, version)
+
+
+def run_bank_day(spark: SparkSession, base: str, as_of: str = "2026-07-02 00:00:00", root: str | None = None) -> DataFrame:
+    """Close the day under ``root`` (default: a new folder in the session's checkpoint folder)."""
+    root = root or f"{checkpoint_dir(spark).rstrip('/')}/day-{uuid.uuid4().hex}"
+    return day.run_bank_day(spark, base, root, as_of[:10], as_of)

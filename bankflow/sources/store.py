@@ -3,12 +3,16 @@
 Plain Parquet folders have no transactions, so a snapshot is published as:
 
     <root>/version=<v>/attempt=<id>/<table>/       one folder per table
-    <root>/version=<v>/_complete-<id>.json         written last, names the attempt
+    <root>/version=<v>/_complete-<id>.json         written last, names the folders of each table
 
 A reader lists only versions that have a completion marker and, per version, reads
 the attempt of its newest marker. A crashed or concurrent attempt leaves a folder
 without a marker, which no reader sees; rerunning a version writes a new attempt, so
 files of two attempts are never mixed and nothing has to be deleted.
+
+A table may consist of several folders. A version names those of earlier versions for rows
+that stand, so that only new tables and new rows are written. A folder can be let expire
+once no version that is still needed names it.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankflow.sources.tables import SCHEMAS, BankTables
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -53,25 +59,28 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str,
-                     partition_by: dict[str, list[str]] | None = None) -> DataFrame:
+                     partition_by: dict[str, list[str]] | None = None, kept: dict[str, list[dict]] | None = None,
+                     marks: dict[str, str] | None = None) -> DataFrame:
     """Write every table under a new attempt of ``version``, then mark it complete.
 
-    Returns one row per table: table_name, row_count (rows written, read back from
-    the written files).
+    ``kept`` names folders written before (``path, rows``) by table; a table's new rows are
+    added to them. ``marks`` is stored with the version. Returns one row per table:
+    table_name, row_count (rows of its folders, as read back when written).
     """
     attempt = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/version={version}"
-    counts = {}
+    parts = {name: list(folders) for name, folders in (kept or {}).items()}
     for name, df in tables.items():
         path = f"{folder}/attempt={attempt}/{name}"
         writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        parts.setdefault(name, []).append({"path": path, "rows": spark.read.parquet(path).count()})
     _write_text(spark, f"{folder}/_complete-{attempt}.json",
-                json.dumps({"version": version, "attempt": attempt, "tables": counts}))
-    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count long")
+                json.dumps({"version": version, "attempt": attempt, "tables": parts, "marks": marks or {}}))
+    counts = sorted((name, sum(part["rows"] for part in folders)) for name, folders in parts.items())
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
@@ -96,15 +105,23 @@ def complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
 
 def read_snapshot(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
     """One table of a complete version; fails if the version is not complete."""
-    versions = complete_versions(spark, root)
-    if version not in versions:
-        raise FileNotFoundError(f"no complete version {version!r} under {root}")
-    return spark.read.parquet(f"{versions[version]}/{table}")
+    paths = [part["path"] for part in snapshot_manifest(spark, root, version)["tables"][table]]
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    return reader.parquet(*paths)
+
+
+def snapshot_tables(spark: SparkSession, root: str, version: str) -> BankTables:
+    """The bank tables of a complete version."""
+    manifest = snapshot_manifest(spark, root, version)
+    return BankTables(spark, root, manifest["tables"], manifest["marks"])
 
 
 def snapshot_manifest(spark: SparkSession, root: str, version: str) -> dict:
     """The completion marker of a version's newest complete attempt."""
-    folder = complete_versions(spark, root)[version]
+    versions = complete_versions(spark, root)
+    if version not in versions:
+        raise FileNotFoundError(f"no complete version {version!r} under {root}")
+    folder = versions[version]
     attempt = folder.rsplit("attempt=", 1)[1]
     return json.loads(_read_text(spark, f"{folder.rsplit('/', 1)[0]}/_complete-{attempt}.json"))
 

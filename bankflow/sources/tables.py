@@ -7,7 +7,7 @@ prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "reports": _schema(("report_type", _S), ("total_amount", _L),
                        ("total_transactions", _L), ("flagged_transactions", _L),
                        ("created_at", _TS)),
+    "postings": _schema(("request_id", _L), ("transaction_id", _L), ("card_id", _L), ("delta", _L), ("kind", _S)),
 }
 
+RESULT_TABLES = ["reports", "postings"]  # only jobs write these
 TRANSACTION_COLUMNS = [f.name for f in SCHEMAS["card_transactions"].fields]
 CARD_COLUMNS = [f.name for f in SCHEMAS["cards"].fields]
 USER_COLUMNS = [f.name for f in SCHEMAS["users"].fields]
@@ -75,18 +77,32 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class BankTables:
-    """Lazy access to the bank tables stored under one folder."""
+    """Lazy access to the bank tables: those stored under the folder ``base``, or those of a
+    published version, whose ``parts`` name each table's folders and row counts. ``marks``
+    says up to which time each rule has handled what arrived."""
 
     spark: SparkSession
     base: str
+    parts: dict[str, list[dict]] | None = None
+    marks: dict[str, str] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        """A table; one that does not exist yet is empty."""
+        if self.parts is None and name not in RESULT_TABLES:
+            return read_table(self.spark, self.base, name)
+        paths = [part["path"] for part in (self.parts or {}).get(name, [])]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[name])
+
+    def stored(self, name: str) -> list[dict]:
+        """The folders and row counts of a table."""
+        if self.parts is not None or name in RESULT_TABLES:
+            return (self.parts or {}).get(name, [])
+        return [{"path": table_path(self.base, name), "rows": self.table(name).count()}]
 
 
 def code(col: str | Column) -> Column:

@@ -97,3 +97,34 @@ def test_generated_bank_is_written(spark):
     jobs.generate_bank_job(spark, root, "v", 50, 1, "2026-07-01")
     users, cards = (store.read_snapshot(spark, root, "v", n) for n in ("users", "cards"))
     assert users.count() == 50 and cards.join(users, cards.user_id == users.id, "left_anti").count() == 0
+
+
+def test_rules_act_once_on_each_arrival(spark, sf_small):
+    root, tables = tempfile.mkdtemp(prefix="bankflow-once-"), ["cards", "logs", "postings", "card_transactions"]
+    for rule in jobs.ONCE:
+        jobs.run_job(spark, sf_small, rule, root, f"{rule}-half", "2026-05-15")
+        half = store.snapshot_tables(spark, root, f"{rule}-half")
+        jobs.run_job(spark, half, rule, root, f"{rule}-rest", "2026-07-10")
+        jobs.run_job(spark, store.snapshot_tables(spark, root, f"{rule}-rest"), rule, root, f"{rule}-again", "2026-07-10")
+        jobs.run_job(spark, sf_small, rule, root, f"{rule}-whole", "2026-07-10")
+        result = lambda v: store.read_snapshot(spark, root, f"{rule}-{v}", "result")
+        parts, whole = result("half").unionByName(result("rest")), result("whole")
+        assert result("half").count() and parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+        assert result("again").count() == 0
+        rest, again, whole = (store.snapshot_tables(spark, root, f"{rule}-{v}") for v in ("rest", "again", "whole"))
+        for name in tables:
+            assert again.table(name).exceptAll(rest.table(name)).count() == 0 and again.table(name).count() == rest.table(name).count()
+        assert whole.logs.count() == rest.logs.count() == rest.logs.select("log_id").distinct().count()
+
+
+def test_only_changes_are_written(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="bankflow-parts-")
+    jobs.run_job(spark, sf_small, "apply_loans", root, "v1", "2026-07-01")
+    assert sorted(os.listdir(store.complete_versions(spark, root)["v1"])) == [
+        "cards", "logs", "postings", "result", "scheduled_payments", "users", "vip_users"]
+    first = store.snapshot_tables(spark, root, "v1")
+    before, after = BankTables(spark, sf_small).scheduled_payments, first.scheduled_payments
+    assert before.exceptAll(after).count() == 0 and after.count() == after.select("id").distinct().count() > before.count()
+    jobs.run_job(spark, first, "turnover_by_period", root, "v2", "2026-07-01")
+    assert sorted(os.listdir(store.complete_versions(spark, root)["v2"])) == ["reports", "result"]
+    assert store.read_snapshot(spark, root, "v2", "cards").exceptAll(first.cards).count() == 0
