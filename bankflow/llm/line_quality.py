@@ -77,15 +77,20 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = 20, own_share: float
     (``source``; null counts as a host) that otherwise have text of their own: at least
     ``own_share`` of their characters lie in lines below that limit. So a page copied a
     thousand times doesn't make its own text boilerplate; removing copies is another job.
+    Lines of digits and blanks alone are never boilerplate.
     Rows with equal ids count as one document; rows without an id are left out.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"),
-                        lambda x: F.struct(normal_line(x).alias("line"), F.length(x).alias("chars")))
+    lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"),
+                                 lambda x: F.struct(normal_line(x).alias("line"), F.length(x).alias("chars"))),
+                     lambda x: x["line"] != F.xxhash64(F.lit("")))
+    marked = _let(F.sort_array(lines), lambda s: F.transform(s, lambda x, k: F.struct(
+        x["line"].alias("line"), x["chars"].alias("chars"),
+        (~F.coalesce(F.get(s, k - 1)["line"] == x["line"], F.lit(False))).alias("first"))))
     lines = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.length("text").alias("total"),
-                     F.explode(F.array_distinct(lines)).alias("x"))
-             .select("doc_id", "host", "total", "x.line", "x.chars").where("chars > 0"))
-    common = written(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+                     F.explode(marked).alias("x"))
+             .select("doc_id", "host", "total", "x.line", "x.chars", "x.first"))
+    common = written(lines.where("first").groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") > max_documents).select("host", "line"), "common-lines")
     hits = written(lines.join(common, ["host", "line"]), "line-hits")
     own = (hits.groupBy("doc_id").agg(F.sum("chars").alias("shared"), F.max("total").alias("total"))

@@ -101,6 +101,20 @@ def test_host_boilerplate(spark):
     assert all(r.kept for r in line_quality.judge(apart).collect() if r.doc_id % 2)
 
 
+def test_numbers_and_blank_lines_are_no_boilerplate(spark):
+    texts = [f"{prose(k, 40)}\n\n{k}\n \n{k + 7}" for k in range(30)]
+    left = {r.doc_id: r.text for r in line_quality.clean(documents(spark, texts, source="s")).collect()}
+    assert left == dict(enumerate(texts))
+
+
+def test_every_copy_of_a_line_counts(spark):
+    line = prose("menu", 6)
+    pages = [f"{line} 100\n{prose(k, 80)}" for k in range(30)]
+    stuffed = "\n".join([prose("own", 15)] + [f"{line} {k}" for k in range(100, 160)])
+    kept = {r.doc_id: r for r in line_quality.judge(documents(spark, [*pages, stuffed], source="s")).collect()}
+    assert all(kept[k].kept for k in range(30)) and not kept[30].kept and not kept[30].base_failed
+
+
 def test_quality_of_nothing(spark):
     none = documents(spark, [], source="s")
     assert line_quality.judge(none).count() == 0 and line_quality.clean(none).count() == 0
