@@ -91,7 +91,7 @@ def shingle_facts(docs: DataFrame, percent: int, size: int, block_hashes: int =
 def shared_enough(facts: DataFrame) -> DataFrame:
     """Ids of documents with ``need`` lowest hashes that other documents have as well.
     Documents whose own block settles that only answer for the others."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(b.column(0).to_numpy(), b.column(1).fill_null(0).to_numpy(zero_copy_only=False),
                  b.column(2).to_numpy(zero_copy_only=False)) for b in batches if b.num_rows]
         if not held:
@@ -102,12 +102,11 @@ def shared_enough(facts: DataFrame) -> DataFrame:
         value, same = value[order], np.zeros(len(order), bool)
         same[1:] = value[1:] == value[:-1]
         same[:-1] |= same[1:]
-        ids, n = np.unique(doc_id[order[same & ~settled[order]]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n.astype(np.int64))], names=["doc_id", "found"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc_id[order[same & ~settled[order]]])], names=["doc_id"])
 
     asked = facts.select(F.explode("asked").alias("value"), "doc_id", ((F.col("n") < 0) | (F.col("known") >= F.col("need"))).alias("settled"))
     found = (asked.where("settled or doc_id is not null").repartition("value")
-             .mapInArrow(count, "doc_id long, found long").groupBy("doc_id").agg(F.sum("found").alias("found")))
+             .mapInArrow(shared, "doc_id long").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found")))
     return (facts.where("n > 0").join(found, "doc_id", "left")
             .where(F.col("known") + F.coalesce("found", F.lit(0)) >= F.col("need")).select("doc_id").distinct())
 
