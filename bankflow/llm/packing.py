@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.llm.tokens import encoder
+from bankflow.llm.tokens import encoder, releasing
 from bankflow.llm.words import by_size
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -120,7 +120,7 @@ def halved(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int
 
 
 def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
-         cut: bool = True, context: str | None = None, block_tokens: int = 1 << 21) -> DataFrame:
+         cut: bool = True, context: str | None = None, block_tokens: int = 1 << 21, specials: bool = False) -> DataFrame:
     """Pack ``text`` of every row, followed by ``end_id``; returns a row per piece (PIECES).
 
     For instruction data, ``context`` names a column whose text comes first and bears no
@@ -129,7 +129,8 @@ def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limi
     (a single longer text is held whole). With ``cut``, all sequences are full but one a
     block, which is cut into powers of two, lengths that need no padding, unless other
     limits closed sequences early. Null texts count as empty, so their row holds just the
-    end id; repeated rows are packed repeatedly; other columns are ignored.
+    end id; repeated rows are packed repeatedly; other columns are ignored. A special string
+    in a text is ordinary text, or with ``specials`` gives its own id.
     """
     columns = ["doc_id", "text"] + (["context"] if context else [])
     rows = examples.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
@@ -142,10 +143,10 @@ def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limi
         size = 0
         for batch in batches:
             for part in by_size(batch, "text", 1 << 22):
-                ids, bounds = enc.encode(part.column("text"), end_id)
+                ids, bounds = enc.encode(part.column("text"), end_id, specials)
                 losses = np.diff(bounds)
                 if "context" in columns:
-                    before, first = enc.encode(part.column("context"))
+                    before, first = enc.encode(part.column("context"), None, specials)
                     ids, bounds = _joined(before, first, ids, bounds)
                 held.append((part.column("doc_id"), ids, np.diff(bounds), losses))
                 size += len(ids)
@@ -157,7 +158,7 @@ def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limi
             for out, sequence in _block(held, limits, cut, sequence):
                 yield out
 
-    return rows.mapInArrow(run, PIECES)
+    return rows.mapInArrow(releasing(run, tokenizer), PIECES)
 
 
 def _joined(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray):

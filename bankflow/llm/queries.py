@@ -17,7 +17,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the token ids of all documents, and describe each from what is read back."""
     path = new_folder(spark, "token-archive")
-    token_archive.write_archive(_table(spark, folder, "documents"), path, tokenizer_file(), end_id=0)
+    token_archive.write_archive(_table(spark, folder, "documents"), path, tokenizer_file(), end_id=0, specials=True)
     stored = token_archive.read_documents(token_archive.read_index(spark, path), path)
     return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"))
@@ -25,7 +25,7 @@ def token_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
-    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(), end_id=1)
+    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(), end_id=1, specials=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

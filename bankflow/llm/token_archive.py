@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankflow.llm.store import file_system
-from bankflow.llm.tokens import encoder
+from bankflow.llm.tokens import encoder, releasing
 from bankflow.llm.words import by_size
 
 MAGIC = b"TOKIDS01"
@@ -60,10 +60,11 @@ def _codec(dictionary: bytes) -> dict:
 
 
 def write_archive(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
-                  level: int = 3) -> None:
+                  level: int = 3, specials: bool = False) -> None:
     """Encode ``text`` of every row and store it in ascending ``doc_id`` order (nulls
     first, equal ids by text), each followed by ``end_id``. Null texts count as empty;
-    repeated rows are stored repeatedly; other columns are ignored."""
+    repeated rows are stored repeatedly; other columns are ignored. A special string in a text
+    is ordinary text, or with ``specials`` gives its own id."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     dictionary = train_dictionary(docs, tokenizer)
     files, path = file_system(folder)
@@ -88,7 +89,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             place = len(MAGIC) + 33
             for batch in _chain(first, batches):
                 for part in by_size(batch, "text", 1 << 22):
-                    ids, rows = enc.encode(part.column("text"), end_id)
+                    ids, rows = enc.encode(part.column("text"), end_id, specials)
                     ids = ids.astype(width)
                     frames = [pack(ids[a:b]) for a, b in zip(rows[:-1], rows[1:])]
                     sizes = np.array([len(x) for x in frames], np.int64)
@@ -103,7 +104,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
 
     (docs.repartitionByRange(F.col("doc_id").asc_nulls_first())
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
-     .mapInArrow(shard, INDEX).write.parquet(f"{folder}/index"))
+     .mapInArrow(releasing(shard, tokenizer), INDEX).write.parquet(f"{folder}/index"))
 
 
 def _chain(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

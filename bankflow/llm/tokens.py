@@ -9,6 +9,7 @@ text whole, for a fraction of the work.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,9 +29,9 @@ _MARK = np.array([0x21 <= i < 0x7F and i != 0x27 and not chr(i).isalnum() for i
 
 
 class Encoder:
-    """Encodes texts with the tokenizer in a file; special strings are ordinary text."""
+    """Encodes texts with the tokenizer in a file."""
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 150_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -40,10 +41,12 @@ class Encoder:
         self.width = np.zeros(self.vocabulary, np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.width[i] = len(token)  # this kind of tokenizer writes each byte as one character
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.remember = remember
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of pieces encoded so far."""
         self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.bounds = np.zeros(1 << 18, np.int64)
@@ -70,9 +73,25 @@ class Encoder:
         self.ids[start:start + len(flat)] = flat
         self.place.update(zip(pieces, range(n, n + len(pieces))))
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _with_specials(self, texts: pa.Array, marked: np.ndarray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids where the ``marked`` rows are encoded whole, with their special strings."""
+        ids, rows = self.encode(pc.if_else(pa.array(marked), "", texts), end_id)
+        self.tokenizer.encode_special_tokens = False
+        found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(pa.array(marked)).to_pylist()]
+        self.tokenizer.encode_special_tokens = True
+        sizes = np.zeros(len(rows), np.int64)
+        sizes[1:][marked] = [len(x) for x in found]
+        ids = np.insert(ids, np.repeat(rows[:-1], sizes[1:]), np.concatenate(found).astype(np.uint32))
+        return ids, rows + np.cumsum(sizes)
+
+    def encode(self, texts: pa.Array, end_id: int | None = None, specials: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in turn, and the offsets of each row's ids. Null texts count as
-        empty. With ``end_id``, every row ends with it."""
+        empty. With ``end_id``, every row ends with it. A special string in a text is ordinary
+        text, or with ``specials`` gives its own id, as the tokenizer does by default."""
+        if specials and self.specials:
+            marked = np.any([pc.match_substring(texts, s).fill_null(False).to_numpy(zero_copy_only=False) for s in self.specials], axis=0)
+            if marked.any():
+                return self._with_specials(texts, marked, end_id)
         data, offsets = text_buffers(texts)
         cut = np.zeros(len(data) + 1, bool)
         if len(data):
@@ -87,7 +106,7 @@ class Encoder:
         coded = pc.dictionary_encode(pieces)
         words = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.place) > self.remember:
-            self._forget()
+            self.forget()
         place = np.array([self.place.get(w, -1) for w in words], np.int64)
         if len(fresh := np.flatnonzero(place < 0)):
             self._learn(words[fresh].tolist())
@@ -111,6 +130,18 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def releasing(run: Callable, path: str) -> Callable:
+    """A task's function that frees the encoder's memory when the task ends; the process may
+    go on to other work."""
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            encoder(path).forget()
+
+    return released
+
+
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -26,7 +26,9 @@ def _powers(base: int, size: int) -> np.ndarray:
     if known is None or len(known) < size:
         known = np.full(max(size, 1 << 16), base, np.uint64)
         known[0] = 1
-        known = _POWERS[base] = np.multiply.accumulate(known)
+        known = np.multiply.accumulate(known)
+        if size <= 1 << 21:  # only a single long text needs more, so that isn't kept
+            _POWERS[base] = known
     return known
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from samples import ODD, documents, prose
+from tokenizers import Tokenizer
 
 from bankflow.llm import packing, token_archive
 from bankflow.llm.separator_scan import document_lengths
@@ -23,6 +24,14 @@ def test_ids_equal_those_of_whole_texts(tokenizer):
         assert list(ids[rows[k]:rows[k + 1]]) == want + [9]
 
 
+def test_special_strings_as_the_tokenizer_does(tokenizer):
+    texts = ["a <|endoftext|> b", None, "c", "<|endoftext|><|endoftext|>", "", "d <|endof text|>"]
+    library = Tokenizer.from_file(tokenizer)
+    ids, rows = Encoder(tokenizer).encode(pa.array(texts), 9, specials=True)
+    for k, text in enumerate(texts):
+        assert list(ids[rows[k]:rows[k + 1]]) == library.encode(text or "", add_special_tokens=False).ids + [9]
+
+
 def test_archive_round_trip(spark, tokenizer, folder):
     texts = ODD + [prose(1)] * 3 + [prose(2, 9000)]
     docs = documents(spark, texts).unionByName(documents(spark, ["no id"]).selectExpr(
