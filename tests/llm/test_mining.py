@@ -1,7 +1,4 @@
-from collections import defaultdict
-
 import numpy as np
-from pyspark.sql import functions as F
 from samples import ODD, documents, prose
 
 from bankflow.llm import hard_negatives, spelling, toxicity
