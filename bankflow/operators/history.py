@@ -91,3 +91,44 @@ SELECT a.card_id, a.month,
 FROM months a JOIN cards c ON c.id = a.card_id JOIN months b ON b.card_id = a.card_id AND b.month >= a.month
 GROUP BY a.card_id, a.month, a.money_in, a.money_out, a.movements, c.balance
 """
+
+
+def restate_daily_reports(transactions: DataFrame) -> DataFrame:
+    """Each day's turnover as known when it closed, at midnight, and as known now.
+
+    A version of a transaction counts in its day's report if it was the latest one recorded
+    before the close. ``late_*`` is the part of the current figures whose transactions were
+    unknown at the close; ``revised_volume`` is the effect of versions changed since.
+    """
+    versions = (transactions.select("id", "recorded_at", "created_at", "amount", "status").dropDuplicates(["id", "recorded_at"])
+                .withColumn("report_date", F.to_date("created_at")))
+    order = Window.partitionBy("id").orderBy("recorded_at")
+    close = F.date_add("report_date", 1).cast("timestamp_ntz")
+    next_at, first_at = F.lead("recorded_at").over(order), F.first("recorded_at").over(order)
+    seen = versions.select(
+        "report_date", F.when(F.col("status") == "success", F.col("amount")).alias("volume"),
+        ((F.col("recorded_at") < close) & F.coalesce(next_at >= close, F.lit(True))).alias("reported"),
+        next_at.isNull().alias("current"), (next_at.isNull() & (first_at >= close)).alias("late"))
+    figures = [f(kind).cast("long").alias(f"{kind}_{name}") for kind in ("reported", "current", "late") for name, f in [
+        ("count", lambda k: F.count(F.when(F.col(k), 1))), ("volume", lambda k: F.coalesce(F.sum(F.when(F.col(k), F.col("volume"))), F.lit(0)))]]
+    return (seen.where("reported or current").groupBy("report_date").agg(*figures)
+            .withColumn("revised_volume", F.col("current_volume") - F.col("reported_volume") - F.col("late_volume")))
+
+
+RESTATE_DAILY_REPORTS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(created_at AS DATE) AS d FROM card_transactions),
+reported AS (SELECT d, id, arg_max(struct_pack(c := created_at, a := amount, s := status), recorded_at) AS v
+             FROM days JOIN card_transactions ON recorded_at < d + INTERVAL 1 DAY GROUP BY d, id),
+r AS (SELECT d, count(*) AS n, coalesce(sum(v.a) FILTER (WHERE v.s = 'success'), 0) AS volume
+      FROM reported WHERE CAST(v.c AS DATE) = d GROUP BY d),
+current AS (SELECT id, arg_max(struct_pack(c := created_at, a := amount, s := status), recorded_at) AS v,
+                   min(recorded_at) AS first_at FROM card_transactions GROUP BY id),
+k AS (SELECT CAST(v.c AS DATE) AS d, v.s = 'success' AS ok, v.a AS a, first_at >= CAST(v.c AS DATE) + INTERVAL 1 DAY AS late FROM current),
+c AS (SELECT d, count(*) AS n, coalesce(sum(a) FILTER (WHERE ok), 0) AS volume, count(*) FILTER (WHERE late) AS late_n,
+             coalesce(sum(a) FILTER (WHERE ok AND late), 0) AS late_volume FROM k GROUP BY d)
+SELECT d AS report_date, coalesce(r.n, 0) AS reported_count, CAST(coalesce(r.volume, 0) AS BIGINT) AS reported_volume,
+       coalesce(c.n, 0) AS current_count, CAST(coalesce(c.volume, 0) AS BIGINT) AS current_volume, coalesce(late_n, 0) AS late_count,
+       CAST(coalesce(late_volume, 0) AS BIGINT) AS late_volume,
+       CAST(coalesce(c.volume, 0) - coalesce(r.volume, 0) - coalesce(late_volume, 0) AS BIGINT) AS revised_volume
+FROM r FULL JOIN c USING (d)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bankflow.operators import (activity, approx, graph, history, models, operations, quality, reports, rules,
+from bankflow.operators import (activity, approx, graph, history, models, operations, quality, reports, round_trips, rules,
                                 services, settlement, synthetic, tuning)
 from bankflow.plans import day
 from bankflow.session import checkpoint_dir
@@ -348,6 +348,15 @@ def monthly_card_statements(spark: SparkSession, base: str) -> DataFrame:
     return history.monthly_card_statements(t.cards, t.card_transactions)
 
 
+def restate_daily_reports(spark: SparkSession, base: str) -> DataFrame:
+    return history.restate_daily_reports(_t(spark, base).card_transactions)
+
+
+def round_trip_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return round_trips.round_trip_transfers(t.card_transactions, t.cards)
+
+
 def tune_fraud_rules(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return tuning.tune_fraud_rules(t.card_transactions, t.fraud_detection)
