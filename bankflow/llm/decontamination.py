@@ -1,9 +1,10 @@
 """Search for benchmark items inside training documents.
 
-Windows of the items' sizes get a 64-bit SimHash of their word pairs. Fingerprints within
-a Hamming radius of an item's are found through blocks of 16 bits: of four blocks, one
-must differ by a quarter of the radius at most, so a table of those values misses none.
-The windows found are then compared exactly, by the weighted similarity of their five-word
+Windows of each item's size, from every word on, get a 64-bit SimHash of their word pairs,
+but for those with too few of the items' shingles to match any. Fingerprints within a
+Hamming radius of an item's are found through blocks of 16 bits: of four blocks, one must
+differ by a quarter of the radius at most, so a table of those values misses none. The
+windows found are then compared exactly, by the weighted similarity of their five-word
 shingles. Case and ASCII punctuation don't count.
 """
 
@@ -29,9 +30,10 @@ _NEAR = [np.bitwise_count(np.arange(1 << 16, dtype=np.uint16)) <= r for r in ran
 
 @dataclass
 class Window:
-    """Items of about one size, and what is looked up for them."""
+    """Items of one size, and what is looked up for them."""
 
     words: int
+    needed: int  # shingles that a window shares with a similar item at least
     items: list[int] = field(default_factory=list)
     marks: np.ndarray | None = None
     near: np.ndarray | None = None
@@ -49,16 +51,13 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items prepared for the search."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], radius: int, step: float, size: int, percent: int):
+    def __init__(self, ids: list[int], texts: list[str | None], radius: int, size: int, percent: int):
         words, rows = word_hashes(pa.array(texts, pa.string()), PLAIN)
         self.ids, self.size, self.radius = ids, size, radius
         self.words = np.diff(rows)
         shingles, bounds = shingle_hashes(words, rows, size)
         self.shingles = [Counter(shingles[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
         self.known = np.unique(shingles)
-        # Shared shingles that similarity takes at least; a shorter item has one of its own kind.
-        self.needed = np.where(self.words >= size, -(-percent * (self.words - size + 1) // 100), 0)
-        self.step = step
         self.windows: list[Window] = []
         marks = np.zeros(len(ids), np.uint64)
         for k in np.argsort(self.words, kind="stable"):
@@ -66,8 +65,9 @@ class Items:
                 continue
             pairs = shingle_hashes(words[rows[k]:rows[k + 1]], np.array([0, self.words[k]]), 2)[0]
             marks[k] = _fingerprints(_votes(pairs).sum(axis=0, dtype=np.int64, keepdims=True))[0]
-            if not self.windows or self.words[k] > self.windows[-1].words * step:
-                self.windows.append(Window(int(self.words[k])))
+            if not self.windows or self.words[k] > self.windows[-1].words:
+                n = int(self.words[k])  # an item shorter than a shingle has one of its own kind
+                self.windows.append(Window(n, max(0, -(-percent * (n - size + 1) // 100))))
             self.windows[-1].items.append(int(k))
         for w in self.windows:
             w.marks = marks[w.items]
@@ -75,10 +75,6 @@ class Items:
             blocks = w.marks.view(np.uint16).reshape(-1, 4)
             w.near = np.array([np.any([_NEAR[radius // 4][values ^ v] for v in blocks[:, b]], axis=0) for b in range(4)])
 
-    def slack(self, item: int) -> int:
-        """How far from a window's start the item itself may start."""
-        return int(self.words[item] * (self.step - 1)) + 3
-
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         """Shared weight over joint weight, where a shingle weighs as often as it occurs."""
         mine, other = Counter(shingles.tolist()), self.shingles[item]
@@ -95,54 +91,50 @@ def _running_votes(pairs: np.ndarray, kind: type) -> np.ndarray:
     return np.ascontiguousarray(sums.T)
 
 
-def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, stride: int = 3, chunk: int = 1 << 14):
-    """Yield (window start, item) for windows within the radius, at every ``stride``-th word
-    and around which enough shingles of benchmark items occur at all. Each row's first and
-    last windows are always among them: a row about as long as an item may have no others.
-    A row shorter than an item is one window."""
-    pairs = shingle_hashes(words, np.array([0, len(words)]), 2)[0]
-    sums = _running_votes(pairs, np.int8 if items.windows[-1].words <= 127 else np.int32)
+def _promising(items: Items, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[Window, np.ndarray, np.ndarray]]:
+    """For each size, starts and ends of the windows that hold enough shingles of benchmark
+    items to match one. Near the end of a row, a window is what is left of it."""
     seen = np.isin(shingle_hashes(words, np.array([0, len(words)]), items.size)[0], items.known)
-    seen = np.concatenate([[0], np.cumsum(seen), np.full(items.size, seen.sum())])
-
-    def enough(starts: np.ndarray, item: int) -> np.ndarray:
-        slack = items.slack(item)
-        first, last = np.maximum(starts - slack, 0), np.minimum(starts + items.words[item] + slack, len(words))
-        return starts[seen[last] - seen[first] >= items.needed[item]]
-
-    def alike(w: Window, starts: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
-        blocks = marks.view(np.uint16).reshape(-1, 4)
-        hit = w.near[0][blocks[:, 0]] | w.near[1][blocks[:, 1]] | w.near[2][blocks[:, 2]] | w.near[3][blocks[:, 3]]
-        hit = np.flatnonzero(hit)
-        hit = hit[starts[hit] + w.words <= last[starts[hit]]]
-        near = marks[hit]
-        for mark, item in zip(w.marks, w.items):
-            close = hit[np.bitwise_count(near ^ mark) <= items.radius]
-            for start in enough(starts[close], item) if len(close) else ():
-                yield int(start), item
-
+    seen = np.concatenate([[0], np.cumsum(seen, dtype=np.int32)])
+    seen = np.pad(seen, (0, len(words) + items.windows[-1].words), mode="edge")
     last = np.repeat(rows[1:], np.diff(rows))
     for w in items.windows:
-        n = w.words - 1
-        for a in range(0, len(pairs) + 1 - n, chunk):
-            b = min(a + chunk, len(pairs) + 1 - n)
-            yield from alike(w, np.arange(a, b, stride), _fingerprints(sums[a + n:b + n:stride] - sums[a:b:stride]))
-        long = np.diff(rows) >= w.words
-        ends = np.union1d(rows[:-1][long], rows[1:][long] - w.words)
-        for a in range(0, len(ends), chunk):
-            starts = ends[a:a + chunk]
-            yield from alike(w, starts, _fingerprints(sums[starts + n] - sums[starts]))
-        for row in np.flatnonzero((np.diff(rows) < w.words) & (np.diff(rows) > 1)):
-            mark = _fingerprints((sums[rows[row + 1] - 1] - sums[rows[row]])[None])[0]
-            for k in np.flatnonzero(np.bitwise_count(w.marks ^ mark) <= items.radius):
-                yield int(rows[row]), w.items[k]
-
-
-def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 75, size: int = 5, radius: int = 15,
-               step: float = 1.12, block_items: int = 20_000) -> DataFrame:
+        reach = max(w.words - items.size + 1, 0)
+        starts = np.flatnonzero(seen[reach:reach + len(words)] - seen[:len(words)] >= w.needed)
+        ends = np.minimum(starts + w.words, last[starts])
+        enough = seen[np.maximum(ends - items.size + 1, starts)] - seen[starts] >= w.needed
+        enough &= ends - starts > 1
+        yield w, starts[enough], ends[enough]
+
+
+def _candidates(items: Items, words: np.ndarray, rows: np.ndarray, chunk: int = 1 << 14) -> Iterator[tuple[int, int, int]]:
+    """Yield (start, end, item) for the promising windows within the radius."""
+    spans = list(_promising(items, words, rows))
+    edges = np.zeros(len(words) + 1, np.int64)
+    for _, starts, ends in spans:
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, ends - 1, -1)
+    covered = np.cumsum(edges)[:len(words) - 1] > 0  # word pairs that lie in some window
+    place = np.concatenate([[0], np.cumsum(covered)])
+    pairs = shingle_hashes(words, np.array([0, len(words)]), 2)[0][:len(covered)][covered]
+    sums = _running_votes(pairs, np.int8 if items.windows[-1].words <= 127 else np.int32)
+    for w, all_starts, all_ends in spans:
+        for a in range(0, len(all_starts), chunk):
+            starts, ends = all_starts[a:a + chunk], all_ends[a:a + chunk]
+            marks = _fingerprints(sums[place[ends - 1]] - sums[place[starts]])
+            blocks = marks.view(np.uint16).reshape(-1, 4)
+            hit = np.flatnonzero(np.any([w.near[b][blocks[:, b]] for b in range(4)], axis=0))
+            for mark, item in zip(w.marks, w.items) if len(hit) else ():
+                for k in hit[np.bitwise_count(marks[hit] ^ mark) <= items.radius]:
+                    yield int(starts[k]), int(ends[k]), item
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 75, size: int = 5, radius: int = 20,
+               block_items: int = 20_000) -> DataFrame:
     """``doc_id, item_id, start, words, similarity``: the best window of each document for
     each item of ``item_id, text`` that is at least ``percent`` similar; ``start`` counts
-    words. Windows have the size of the items, to within ``step``.
+    words. An item at the very threshold is expected to differ by 11 bits from its window; few
+    such cases lie beyond the ``radius``.
 
     Items are searched in blocks of about ``block_items``, each in one pass over the
     documents, so memory doesn't grow with the benchmark. Null items and ones of fewer than
@@ -154,32 +146,24 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 75, size: i
     found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        hits = _search(docs, [r.item_id for r in rows], [r.text for r in rows], percent, size, radius, step)
+        hits = _search(docs, [r.item_id for r in rows], [r.text for r in rows], percent, size, radius)
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
-def _search(docs, ids, texts, percent, size, radius, step) -> DataFrame:
+def _search(docs, ids, texts, percent, size, radius) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(ids, texts, radius, step, size, percent)
+        items = Items(ids, texts, radius, size, percent)
         for batch in batches if items.windows else ():
             for part in by_size(batch, "text", 1 << 20):
                 words, rows = word_hashes(part.column("text"), PLAIN)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                tried = set()
-                for near, item in _candidates(items, words, rows) if len(words) else ():
-                    row = int(np.searchsorted(rows, near, "right")) - 1
-                    n = int(items.words[item])
-                    slack = items.slack(item)
-                    for start in range(max(near - slack, rows[row]), near + slack + 1):
-                        end = min(start + n, int(rows[row + 1]))
-                        if (start, item) in tried or start >= end:
-                            continue
-                        tried.add((start, item))
-                        own = shingle_hashes(words[start:end], np.array([0, end - start]), size)[0]
-                        alike = items.similarity(own, item)
-                        if 100 * alike >= percent and alike > best.get((row, item), (0,))[0]:
-                            best[row, item] = alike, start - int(rows[row]), end - start
+                for start, end, item in _candidates(items, words, rows) if len(words) else ():
+                    own = shingle_hashes(words[start:end], np.array([0, end - start]), size)[0]
+                    alike = items.similarity(own, item)
+                    row = int(np.searchsorted(rows, start, "right")) - 1
+                    if 100 * alike >= percent and alike > best.get((row, item), (0,))[0]:
+                        best[row, item] = alike, start - int(rows[row]), end - start
                 if best:
                     at = pa.array([row for row, _ in best])
                     alike, start, length = zip(*best.values())

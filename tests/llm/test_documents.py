@@ -182,6 +182,35 @@ def test_documents_that_are_just_an_item(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
 
 
+def _similarity(a, b):
+    """Weighted similarity of two word lists' five-word shingles."""
+    a, b = (Counter(tuple(x[i:i + 5]) for i in range(max(1, len(x) - 4))) for x in (a, b))
+    return (a & b).total() / (a | b).total()
+
+
+def test_search_finds_edited_items_as_brute_force_does(spark):
+    rng = random.Random(3)
+    items = [prose(f"edited{n}", 15 + n % 45) for n in range(60)]
+    texts, want = [], {}
+    for k in range(900):
+        item = items[k % 60].split()
+        for place in sorted(rng.sample(range(len(item)), rng.randint(0, 2)), reverse=True):
+            item[place:place + 1] = rng.choice([[], ["changed"], [item[place], "added"]])
+        text = prose(f"before{k}", rng.randint(0, 40)).split() + item + prose(f"after{k}", rng.randint(0, 40)).split()
+        whole = items[k % 60].split()
+        alike = max(_similarity(text[i:i + len(whole)], whole) for i in range(len(text)))
+        if alike >= 0.75:
+            want[len(texts), k % 60] = alike
+        texts.append(" ".join(text))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_items(documents(spark, texts), benchmark).collect()}
+    assert set(got) <= set(want)
+    close = {pair for pair, alike in want.items() if alike < 0.8}
+    assert len(close) > 50 and len(close & set(got)) >= 0.95 * len(close)
+    assert set(want) - close <= set(got)
+    assert sum(abs(got[pair] - want[pair]) < 1e-9 for pair in got) >= 0.98 * len(got)
+
+
 def test_search_without_items_or_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_items(documents(spark, ODD), none).count() == 0
