@@ -303,8 +303,12 @@ def latest_changes(card_changes: DataFrame) -> DataFrame:
 
 def apply_card_changes(cards: DataFrame, card_changes: DataFrame) -> DataFrame:
     """The cards table after the change feed: the latest change per card decides."""
-    last = latest_changes(card_changes).withColumnRenamed("card_id", "id")
-    joined = cards.join(last, "id", "full_outer")
+    return merge_changes(cards, latest_changes(card_changes))
+
+
+def merge_changes(cards: DataFrame, latest: DataFrame) -> DataFrame:
+    """The cards table after one change per card, as ``latest_changes`` gives them."""
+    joined = cards.join(latest.withColumnRenamed("card_id", "id"), "id", "full_outer")
     changed = F.col("_c").isNotNull()
     out = joined.where(~changed | (code("_c.op") != "delete")).select(
         "id",

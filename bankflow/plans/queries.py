@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import (activity, approx, graph, history, models, operations, quality, reports, round_trips, rules,
                                 services, settlement, synthetic, tuning)
-from bankflow.plans import day
+from bankflow.plans import day, live
 from bankflow.session import checkpoint_dir
 from bankflow.sources import ingest, store
 from bankflow.sources.tables import BankTables, table_path
 from bankflow.streaming import rules as streams
+from bankflow.streaming.engine import stream_root
 
 # Clock of the nightly batch: the bank tables are a snapshot cut at this moment and
 # the day's requests arrive after it. Every query that needs "now" takes ``as_of``
@@ -502,3 +503,15 @@ def run_bank_day(spark: SparkSession, base: str, as_of: str = "2026-07-02 00:00:
     """Close the day under ``root`` (default: a new folder in the session's checkpoint folder)."""
     root = root or f"{checkpoint_dir(spark).rstrip('/')}/day-{uuid.uuid4().hex}"
     return day.run_bank_day(spark, base, root, as_of[:10], as_of)
+
+
+def take_over_streams(spark: SparkSession, base: str, as_of: str = "2026-07-02 00:00:00") -> DataFrame:
+    """Run the fraud monitor and the card change feed, and publish the bank with the alerts,
+    logs, blocked cards, totals and VIP records that follow, under a new folder in the
+    session's checkpoint folder. One row per table: table_name, row_count."""
+    t = _t(spark, base)
+    out, fraud, changes = (stream_root(spark, name) for name in ("bank", "monitor", "card_changes"))
+    streams.fraud_monitor_stream(spark, base, t.cards, root=fraud)
+    live.take_over(t, "fraud_monitor_stream", fraud, out, "1", as_of)
+    streams.stream_card_changes(spark, base, t.cards, t.users, root=changes)
+    return live.take_over(store.snapshot_tables(spark, out, "1"), "stream_card_changes", changes, out, "2", as_of)

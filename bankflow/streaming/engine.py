@@ -12,7 +12,9 @@ state store, and re-judge only what a micro-batch can have changed:
   batch rule is re-run over the stored rows of just those keys;
 * the new verdicts for those keys go to ``<root>/results/batch_id=N`` together
   with the list of keys in ``<root>/keys/batch_id=N``; a key's current verdicts are
-  the ones of the latest batch that touched it.
+  the ones of the latest batch that touched it;
+* verdicts that no earlier batch gave also go to ``<root>/new/batch_id=N``, each exactly
+  once: what consumers who act on a verdict read (``new_results``).
 
 The source offsets live in the Structured Streaming checkpoint, so a stop and a
 restart resume after the last committed batch.
@@ -26,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankflow.session import checkpoint_dir
 from bankflow.sources.tables import SCHEMAS
@@ -56,13 +59,15 @@ class KeyedRecompute:
     ``keys(batch)`` returns the touched keys (columns ``key_cols``); ``compute(rows)``
     runs the batch rule over the stored rows of those keys and returns verdict rows
     carrying ``key_cols``; ``select_rows(seen, keys)`` picks the stored rows a key's
-    verdicts depend on (by default a semi join on ``key_cols``).
+    verdicts depend on (by default a semi join on ``key_cols``). ``once`` names the columns
+    that tell a verdict from those given before; without it, no new verdicts are recorded.
     """
 
     key_cols: list[str]
     keys: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
     select_rows: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    once: list[str] | None = None
 
 
 def run_keyed_stream(spark: SparkSession, source: DataFrame, job: KeyedRecompute, root: str,
@@ -81,6 +86,11 @@ def run_keyed_stream(spark: SparkSession, source: DataFrame, job: KeyedRecompute
         rows = (job.select_rows(seen, touched) if job.select_rows
                 else seen.join(touched, job.key_cols, "left_semi"))
         job.compute(rows).write.mode("overwrite").parquet(f"{res_path}/batch_id={batch_id}")
+        if job.once:
+            news = spark.read.parquet(f"{res_path}/batch_id={batch_id}")
+            if batch_id:  # a replay compares with the same earlier batches as the first attempt
+                news = news.join(_batches(spark, f"{root}/new", news.schema, -1, batch_id - 1), job.once, "left_anti")
+            news.write.mode("overwrite").parquet(f"{root}/new/batch_id={batch_id}")
 
     writer = (source.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -112,6 +122,32 @@ def read_results(spark: SparkSession, root: str, job: KeyedRecompute,
     return res.join(last, job.key_cols + ["batch_id"], "left_semi").drop("batch_id")
 
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType, after: int, last: int) -> DataFrame:
+    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    return rows.where((F.col("batch_id") > after) & (F.col("batch_id") <= last)).drop("batch_id")
+
+
+def last_committed(spark: SparkSession, root: str) -> int:
+    """The last micro-batch whose output is complete; -1 if there is none."""
+    commits = f"{root}/checkpoint/commits"
+    if not _exists(spark, commits):
+        return -1
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(commits)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return max((int(f.getPath().getName()) for f in files if f.getPath().getName().isdigit()), default=-1)
+
+
+def new_results(spark: SparkSession, root: str, after: int, last: int) -> DataFrame:
+    """Verdicts first given by the micro-batches after ``after`` up to ``last``."""
+    schema = spark.read.parquet(f"{root}/new/batch_id={last}").schema
+    return _batches(spark, f"{root}/new", schema, after, last)
+
+
+def seen_rows(spark: SparkSession, root: str, table: str, last: int) -> DataFrame:
+    """All rows that the stream had read by the end of a micro-batch."""
+    return _batches(spark, f"{root}/seen", SCHEMAS[table], -1, last)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -38,15 +38,15 @@ def _run(spark, folder, name, job, schema, table="card_transactions", root=None,
     return read_results(spark, root, job, schema)
 
 
-def _by_card(compute) -> KeyedRecompute:
-    return KeyedRecompute(["from_card_id"], lambda b: b.select("from_card_id"), compute)
+def _by_card(compute, once=None) -> KeyedRecompute:
+    return KeyedRecompute(["from_card_id"], lambda b: b.select("from_card_id"), compute, once=once)
 
 
 def large_alerts_job(cards: DataFrame, policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
     def compute(rows):
         return (rules.flag_large_transactions(first_versions(rows), cards, policy)
                 .withColumn("id", F.col("transaction_id")))
-    return KeyedRecompute(["id"], lambda b: b.select("id"), compute)
+    return KeyedRecompute(["id"], lambda b: b.select("id"), compute, once=["transaction_id"])
 
 
 def stream_large_transactions(spark: SparkSession, folder: str, cards: DataFrame,
@@ -58,7 +58,7 @@ def stream_large_transactions(spark: SparkSession, folder: str, cards: DataFrame
 
 def velocity_job(cards: DataFrame, policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
     return _by_card(lambda rows: rules.velocity_alerts(first_versions(rows), cards, policy)
-                    .withColumn("from_card_id", F.col("card_id")))
+                    .withColumn("from_card_id", F.col("card_id")), ["transaction_id"])
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str, cards: DataFrame,
@@ -70,7 +70,7 @@ def stream_velocity_alerts(spark: SparkSession, folder: str, cards: DataFrame,
 
 def anomaly_job(policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
     return _by_card(lambda rows: rules.anomalous_activity(first_versions(rows), policy)
-                    .withColumn("from_card_id", F.col("card_id")))
+                    .withColumn("from_card_id", F.col("card_id")), ["transaction_id"])
 
 
 def stream_anomalous_activity(spark: SparkSession, folder: str,
@@ -96,7 +96,7 @@ def monitor_rules(first: DataFrame, cards: DataFrame, policy: Policy = DEFAULT_P
 
 def monitor_job(cards: DataFrame, policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
     return _by_card(lambda rows: monitor_rules(first_versions(rows), cards, policy)
-                    .withColumn("from_card_id", F.col("card_id")))
+                    .withColumn("from_card_id", F.col("card_id")), ["transaction_id", "rule"])
 
 
 def fraud_monitor_stream(spark: SparkSession, folder: str, cards: DataFrame,
@@ -187,8 +187,8 @@ def stream_transaction_ingest(spark: SparkSession, folder: str, **run) -> DataFr
 def card_changes_job() -> KeyedRecompute:
     def compute(rows):
         last = rules.latest_changes(rows)
-        return last.select("card_id", "_c", "_first_at")
-    return KeyedRecompute(["card_id"], lambda b: b.select("card_id"), compute)
+        return last.select("card_id", "_c", "_first_at", F.col("_c.change_id").alias("change_id"))
+    return KeyedRecompute(["card_id"], lambda b: b.select("card_id"), compute, once=["card_id", "change_id"])
 
 
 def stream_card_changes(spark: SparkSession, folder: str, cards: DataFrame, users: DataFrame,
@@ -200,7 +200,7 @@ def stream_card_changes(spark: SparkSession, folder: str, cards: DataFrame, user
     """
     schema = ("card_id long, _c struct<change_id:long, op:string, changed_at:timestamp_ntz, "
               "user_id:long, balance:long, is_blocked:boolean, card_type:string, "
-              "limit_amount:long>, _first_at timestamp_ntz")
+              "limit_amount:long>, _first_at timestamp_ntz, change_id long")
     latest = _run(spark, folder, "card_changes", card_changes_job(), schema,
                   table="card_changes", **run)
     changes = latest.select("card_id", F.col("_c.*"), "_first_at").drop("_first_at")
