@@ -13,7 +13,8 @@ between different texts is lost, whatever the sizes of lists and groups:
 3. ``short_lists``: of the rest, the lists that have to be merged: the rarest shingles,
    as many as leave fewer than the needed overlap to the lists skipped.
 4. ``link``: members of a list are first compared with one of them only; pairs are formed
-   just between those that this leaves unconnected.
+   just between those that this leaves unconnected and whose marks, 256 bits for each set,
+   do not rule it out.
 """
 
 from __future__ import annotations
@@ -111,15 +112,27 @@ def shared_enough(facts: DataFrame) -> DataFrame:
             .where(F.col("known") + F.coalesce("found", F.lit(0)) >= F.col("need")).select("doc_id").distinct())
 
 
+def _marks(sets: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """256 bits for each set, in four words; every shingle flips one. Sets whose marks differ
+    in some number of bits differ in as many shingles at least."""
+    bits = np.append(np.uint64(1) << (sets & np.uint64(63)), np.uint64(0))
+    word = np.append((sets >> np.uint64(6)) & np.uint64(3), np.uint64(0))
+    marks = [np.where(np.diff(rows) > 0, np.bitwise_xor.reduceat(np.where(word == k, bits, np.uint64(0)), rows[:-1]), np.uint64(0))
+             for k in range(4)]
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(rows), 4, dtype=np.int32)),
+                                    pa.array(np.stack(marks, axis=1).ravel().view(np.int64)))
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_size(batch, "text"):
                 sets, rows = distinct_sorted(*shingle_hashes(*word_hashes(part.column("text")), size))
                 lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(sets.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, _marks(sets, rows)], names=["id", "shingles", "marks"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "id long, shingles array<long>")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, "id long, shingles array<long>, marks array<long>"))
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -143,6 +156,12 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * F.least(f"{a}left", f"{b}left") >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether the marks of two sets leave it possible that they are similar."""
+    differ = sum(F.bit_count(F.get(f"{a}marks", k).bitwiseXOR(F.get(f"{b}marks", k))) for k in range(4))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}n") + F.col(f"{b}n"))
+
+
 def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (``src < dst``) whose sets are similar, by probing one in the other."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
@@ -168,10 +187,10 @@ def link(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     labelled = written(lists.join(labels, "id"), "labelled-lists")
     mixed = written(labelled.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b"))
                     .where("a < b").select("shingle"), "mixed-lists")
-    labelled = labelled.join(mixed, "shingle", "left_semi")
+    labelled = labelled.join(mixed, "shingle", "left_semi").join(sets.select("id", "marks"), "id")
     a, b = labelled.alias("a"), labelled.alias("b")
     rest = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-            .where((F.col("a.label") < F.col("b.label")) & _possible("a.", "b.", percent))
+            .where((F.col("a.label") < F.col("b.label")) & _possible("a.", "b.", percent) & _alike("a.", "b.", percent))
             .select(*_pair(F.col("a.id"), F.col("b.id"))).distinct().join(tried, ["src", "dst"], "left_anti"))
     more = written(_near(rest, sets, percent), "other-links")
     return connected_components(nodes, links.unionByName(more))

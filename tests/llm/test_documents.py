@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 from samples import ODD, documents, prose
 
@@ -182,6 +183,19 @@ def test_documents_that_are_just_an_item(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
 
 
+def test_marks_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    shingles = [rng.integers(0, 2**64, n, dtype=np.uint64) for n in (0, 1, 40, 300, 0)]
+    shingles += [np.concatenate([shingles[3][k:], shingles[2][:k]]) for k in range(0, 40, 3)]
+    rows = np.concatenate([[0], np.cumsum([len(s) for s in shingles])])
+    marks = [sum(int(np.uint64(w & (2**64 - 1))) << 64 * k for k, w in enumerate(m))
+             for m in jaccard_join._marks(np.concatenate(shingles), rows).to_pylist()]
+    assert marks[0] == marks[4] == 0 and marks[5] == marks[3]
+    for a, x in zip(shingles, marks):
+        for b, y in zip(shingles, marks):
+            assert (x ^ y).bit_count() <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 def _similarity(a, b):
     """Weighted similarity of two word lists' five-word shingles."""
     a, b = (Counter(tuple(x[i:i + 5]) for i in range(max(1, len(x) - 4))) for x in (a, b))
