@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import graph
 from bankflow.plans import queries
+from bankflow.session import written
 from bankflow.sources.tables import BankTables, current_transactions
 from oracle import assert_same, duck
 
@@ -63,3 +64,13 @@ def test_pagerank_matches_power_iteration(spark, sf_small):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - r[idx[k]]) for k in nodes) < 1e-9
+
+
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    links = {(int(a), int(b)) for a, b in rng.integers(0, 200, (1200, 2)) if a != b and a >= 5}
+    stored = []
+    monkeypatch.setattr(graph, "written", lambda df, name: stored.append(name) or written(df, name))
+    ranks = graph.pagerank(spark.createDataFrame([(a, b, 1.0) for a, b in sorted(links)], "src long, dst long, w double"))
+    assert abs(ranks.agg(F.sum("rank")).first()[0] - 1) < 1e-9
+    assert 6 * (stored.count("ranks") - 1) <= 48
