@@ -141,10 +141,9 @@ def turnover_reports(transactions: DataFrame, as_of, report_types=("daily", "wee
     """
     kinds = [k for k in dict.fromkeys(report_types) if k in REPORT_PERIODS]
     now = clock(as_of)
-    cur = current_transactions(transactions.select("id", "amount", "is_flagged",
-                                                   "created_at", "recorded_at"))
+    rows = transactions.select("id", "amount", "is_flagged", "created_at", "recorded_at")
     if not kinds:
-        return cur.where(F.lit(False)).select(
+        return rows.where(F.lit(False)).select(
             F.lit(None).cast("string").alias("report_type"),
             F.lit(None).cast("long").alias("total_amount"),
             F.lit(None).cast("long").alias("total_transactions"),
@@ -160,6 +159,9 @@ def turnover_reports(transactions: DataFrame, as_of, report_types=("daily", "wee
         aggs += [F.coalesce(F.sum(F.when(inside, F.col("amount"))), F.lit(0)).alias(f"{k}_a"),
                  F.count(F.when(inside, 1)).alias(f"{k}_n"),
                  F.count(F.when(inside & F.col("is_flagged"), 1)).alias(f"{k}_f")]
+    # Only transactions with a version in the period can have their current one there.
+    recent = rows.where(F.col("created_at") >= earliest).select("id").distinct()
+    cur = current_transactions(rows.join(recent, "id", "left_semi"))
     totals = cur.where(F.col("created_at") >= earliest).agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(k).alias("report_type"), F.col(f"{k}_a").cast("long").alias("total_amount"),

@@ -376,9 +376,10 @@ def judge_new_transactions(new: DataFrame, transactions: DataFrame, cards: DataF
     """Rows to append after the fraud rules have seen ``new`` transactions: the
     transactions with their flags, alerts for large amounts and for the velocity blocks in
     ``velocity`` (request_id, card_id), and a log row per unusual amount."""
-    history = current_transactions(transactions.select(*TRANSACTION_COLUMNS)).join(
-        new.select("from_card_id").distinct(), "from_card_id", "left_semi")
-    unusual = written(rules.anomalous_activity(history.unionByName(new), policy)
+    columns = ["id", "from_card_id", "amount", "created_at", "recorded_at"]
+    history = written(current_transactions(transactions.select(*columns)).join(
+        new.select("from_card_id").distinct(), "from_card_id", "left_semi").unionByName(new.select(*columns)), "card-histories")
+    unusual = written(rules.anomalous_activity(history, policy)
                       .join(new.select(F.col("id").alias("transaction_id"), "created_at"), "transaction_id"),
                       "unusual-amounts")
     flagged = (new.join(unusual.select(F.col("transaction_id").alias("id"), F.lit(True).alias("_unusual")), "id", "left")
@@ -486,7 +487,7 @@ def daily_close(scheduled_payments: DataFrame, cards: DataFrame, transactions: D
 
     paid = process_scheduled_payments(scheduled_payments, cards, transactions, as_of, policy, id_offset)
     all_tx = transactions.unionByName(paid.appends["card_transactions"])
-    report = generate_report(all_tx, "daily", as_of)
+    report = written(generate_report(all_tx, "daily", as_of), "daily-report")
     appends = dict(paid.appends)
     appends["reports"] = report
     return Change(report, paid.tables, appends)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 from pathlib import Path
 
@@ -65,3 +67,11 @@ def assert_same(df, con, sql, columns=None):
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for a, b in zip(got, want):
         assert a == b, f"first difference: {a} != {b}"
+
+
+def plan_of(df) -> str:
+    """The physical plan of a DataFrame, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -3,9 +3,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from bankflow.operators import settlement
 from bankflow.plans import day
 from bankflow.sources import store
 from bankflow.sources.tables import BankTables
+from oracle import plan_of
 
 NIGHT = "2026-07-02 00:00:00"
 
@@ -62,3 +64,9 @@ def check_day(spark, folder, root, rows):
     assert asked.is_monotonic_increasing
     sums = after.cards.groupBy("user_id").agg(F.sum("balance").alias("s"))
     assert after.users.join(sums, F.col("id") == F.col("user_id"), "left").where("total_balance <> coalesce(s, 0)").count() == 0
+
+
+def test_close_computes_its_report_once(spark, sf_small):
+    t = BankTables(spark, sf_small)
+    change = settlement.daily_close(t.scheduled_payments, t.cards, t.card_transactions, "2026-07-01 00:00:00")
+    assert "Exchange" not in plan_of(change.result)
