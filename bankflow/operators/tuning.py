@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators.rules import ordered_card_rows
+from bankflow.operators.rules import CARD_ORDER, ordered_card_rows
 from bankflow.operators.sequence import block_window
 from bankflow.policy import DEFAULT_POLICY, Policy
 
@@ -24,7 +24,7 @@ def tune_fraud_rules(transactions: DataFrame, fraud_detection: DataFrame,
     n = policy.anomaly_history
     context = max([n, *(t - 1 for t in thresholds["velocity"])])
     rows = ordered_card_rows(transactions, context, block_rows)
-    cards = block_window("from_card_id")
+    cards = block_window("from_card_id", CARD_ORDER)
     before = cards.rowsBetween(-n, -1)
     rows = rows.withColumn("_sum", F.sum("amount").over(before)).withColumn("_n", F.count("amount").over(before))
     for t in thresholds["velocity"]:

@@ -57,7 +57,7 @@ def stream_large_transactions(spark: SparkSession, folder: str, cards: DataFrame
 
 
 def velocity_job(cards: DataFrame, policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
-    return _by_card(lambda rows: rules.velocity_alerts(first_versions(rows), cards, policy)
+    return _by_card(lambda rows: rules.velocity_alerts(rows, cards, policy, versions=first_versions)
                     .withColumn("from_card_id", F.col("card_id")), ["transaction_id"])
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import rules
 from bankflow.plans import queries
-from bankflow.sources.tables import SCHEMAS, BankTables
-from oracle import assert_same, duck
+from bankflow.sources.tables import SCHEMAS, BankTables, first_versions
+from oracle import assert_same, duck, plan_of, rows_of_spark
 
 CASES = [
     (queries.refresh_total_balances, rules.REFRESH_TOTAL_BALANCES_SQL,
@@ -94,3 +94,15 @@ def test_welcome_logs_keep_names(spark, odd_dir):
            .where(~F.col("message").contains(F.col("name"))))
     assert bad.count() == 0
     assert rules.welcome_logs(users).count() == users.count()
+
+
+def test_ordered_rules_shuffle_by_transaction_and_by_card_only(spark, sf_small):
+    tx = BankTables(spark, sf_small).card_transactions
+    for found in (rules.velocity_hits(tx), rules.anomalous_activity(tx), rules.card_sessions(tx, versions=first_versions)):
+        assert plan_of(found).count("Exchange") == 2
+
+
+def test_sessions_of_busy_cards_equal_those_in_one_piece(spark, sf_small):
+    tx = BankTables(spark, sf_small).card_transactions
+    split = rules.card_sessions(tx, block_rows=3, versions=first_versions)
+    assert rows_of_spark(split) == rows_of_spark(rules.card_sessions(tx, versions=first_versions))
