@@ -69,7 +69,7 @@ def stream_velocity_alerts(spark: SparkSession, folder: str, cards: DataFrame,
 
 
 def anomaly_job(policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
-    return _by_card(lambda rows: rules.anomalous_activity(first_versions(rows), policy)
+    return _by_card(lambda rows: rules.anomalous_activity(rows, policy, versions=first_versions)
                     .withColumn("from_card_id", F.col("card_id")), ["transaction_id"])
 
 
