@@ -83,8 +83,12 @@ def run_keyed_stream(spark: SparkSession, source: DataFrame, job: KeyedRecompute
         touched = job.keys(batch).distinct()
         touched.write.mode("overwrite").parquet(f"{keys_path}/batch_id={batch_id}")
         touched = spark.read.parquet(f"{keys_path}/batch_id={batch_id}")
-        rows = (job.select_rows(seen, touched) if job.select_rows
-                else seen.join(touched, job.key_cols, "left_semi"))
+        if job.select_rows:
+            rows = job.select_rows(seen, touched)
+        elif batch_id:
+            rows = seen.join(touched, job.key_cols, "left_semi")
+        else:  # the first batch touches the keys of all rows
+            rows = seen.dropna(subset=job.key_cols)
         job.compute(rows).write.mode("overwrite").parquet(f"{res_path}/batch_id={batch_id}")
         if job.once:
             news = spark.read.parquet(f"{res_path}/batch_id={batch_id}")
@@ -117,9 +121,14 @@ def read_results(spark: SparkSession, root: str, job: KeyedRecompute,
     if not _exists(spark, keys_path):
         return spark.createDataFrame([], schema)
     keys = spark.read.parquet(keys_path)
+    newest = keys.agg(F.max("batch_id")).first()[0]
+    res = spark.read.parquet(res_path).dropna(subset=job.key_cols)
+    current = res.where(F.col("batch_id") == newest)  # no later batch can have touched these
+    if res.where(F.col("batch_id") < newest).isEmpty():
+        return current.drop("batch_id")
     last = keys.groupBy(*job.key_cols).agg(F.max("batch_id").alias("batch_id"))
-    res = spark.read.parquet(res_path)
-    return res.join(last, job.key_cols + ["batch_id"], "left_semi").drop("batch_id")
+    older = res.where(F.col("batch_id") < newest).join(last, job.key_cols + ["batch_id"], "left_semi")
+    return current.unionByName(older).drop("batch_id")
 
 
 def _batches(spark: SparkSession, path: str, schema: T.StructType, after: int, last: int) -> DataFrame:

@@ -107,7 +107,7 @@ def fraud_monitor_stream(spark: SparkSession, folder: str, cards: DataFrame,
 
 
 def sessions_job(policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
-    return _by_card(lambda rows: rules.card_sessions(first_versions(rows), policy)
+    return _by_card(lambda rows: rules.card_sessions(rows, policy, versions=first_versions)
                     .withColumn("from_card_id", F.col("card_id")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankflow.operators import reports, rules
 from bankflow.sources.tables import BankTables, current_transactions, first_versions
 from bankflow.streaming import rules as streams
-from oracle import rows_of_spark
+from oracle import plan_of, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,11 @@ def test_feed_may_be_a_folder_of_parts(spark, sf_small):
     _same(streams.stream_hourly_turnover(spark, folder), streams.hourly_turnover(first_versions(t.card_transactions)))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         streams.stream_hourly_turnover(spark, tempfile.mkdtemp(prefix="bankflow-nothing-"))
+
+
+def test_first_batch_is_judged_without_looking_up_its_cards(spark, sf_small, monkeypatch):
+    plans = []
+    real = rules.card_sessions
+    monkeypatch.setattr(rules, "card_sessions", lambda rows, *a, **k: plans.append(plan_of(rows)) or real(rows, *a, **k))
+    streams.stream_card_sessions(spark, sf_small)
+    assert plans and "Join" not in plans[0]
