@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from bankflow.operators import reports, rules
 from bankflow.policy import DEFAULT_POLICY, Policy
+from bankflow.session import written
 from bankflow.sources.tables import SCHEMAS, current_transactions, first_versions
 from bankflow.streaming.engine import (KeyedRecompute, read_feed, read_results,
                                        run_keyed_stream, stream_root)
@@ -84,19 +85,22 @@ def monitor_rules(first: DataFrame, cards: DataFrame, policy: Policy = DEFAULT_P
     """The three fraud rules over one row per transaction, as one alert feed."""
     owners = cards.select(F.col("id").alias("card_id"), "user_id")
     large = (rules.flag_large_transactions(first, cards, policy)
-             .join(first.select(F.col("id").alias("transaction_id"),
-                                F.col("from_card_id").alias("card_id")), "transaction_id")
+             .join(first.where(F.col("amount") >= policy.large_amount)
+                   .select(F.col("id").alias("transaction_id"), F.col("from_card_id").alias("card_id")), "transaction_id")
              .select("transaction_id", F.lit("large_amount").alias("rule"), "card_id", "user_id"))
-    velocity = rules.velocity_alerts(first, cards, policy).select(
+    velocity = rules.velocity_alerts(first, cards, policy, versions=None).select(
         "transaction_id", F.lit("velocity").alias("rule"), "card_id", "user_id")
-    anomaly = (rules.anomalous_activity(first, policy).join(owners, "card_id", "left")
+    anomaly = (rules.anomalous_activity(first, policy, versions=None).join(owners, "card_id", "left")
                .select("transaction_id", F.lit("anomaly").alias("rule"), "card_id", "user_id"))
     return large.unionByName(velocity).unionByName(anomaly)
 
 
 def monitor_job(cards: DataFrame, policy: Policy = DEFAULT_POLICY) -> KeyedRecompute:
-    return _by_card(lambda rows: monitor_rules(first_versions(rows), cards, policy)
-                    .withColumn("from_card_id", F.col("card_id")), ["transaction_id", "rule"])
+    def compute(rows):
+        first = first_versions(rows.select("id", "from_card_id", "amount", "created_at", "recorded_at"))
+        return (monitor_rules(written(first, "monitored-transactions"), cards, policy)
+                .withColumn("from_card_id", F.col("card_id")))
+    return _by_card(compute, ["transaction_id", "rule"])
 
 
 def fraud_monitor_stream(spark: SparkSession, folder: str, cards: DataFrame,

@@ -82,6 +82,13 @@ def test_feed_may_be_a_folder_of_parts(spark, sf_small):
         streams.stream_hourly_turnover(spark, tempfile.mkdtemp(prefix="bankflow-nothing-"))
 
 
+def test_monitor_takes_each_transaction_as_it_comes(spark, sf_small):
+    t = BankTables(spark, sf_small)
+    first = t.card_transactions.dropDuplicates(["id"]).localCheckpoint()
+    plan = plan_of(streams.monitor_rules(first, t.cards))
+    assert plan.count("Exchange hashpartitioning(from_card_id") == 2  # bursts and unusual amounts
+
+
 def test_first_batch_is_judged_without_looking_up_its_cards(spark, sf_small, monkeypatch):
     plans = []
     real = rules.card_sessions
