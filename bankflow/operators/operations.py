@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from bankflow.functions import clock, percent_of
 from bankflow.operators.ledger import Change, apply_postings, log_rows
-from bankflow.operators.sequence import bucketed_prefix
+from bankflow.operators.sequence import bucketed_prefix, busy_keys
 from bankflow.policy import DEFAULT_POLICY, Policy
+from bankflow.session import written
 from bankflow.sources.tables import CURRENT_TX_SQL, code, current_transactions
 
 
@@ -185,6 +186,14 @@ FROM k
 """
 
 
+def _within_limits(payouts: DataFrame) -> DataFrame:
+    """Which payouts are made, and which of them pass their card's limit, from the sums
+    that ``bucketed_prefix`` adds."""
+    within = F.col("_limit").isNull() | (F.col("_bal") + F.col("_before_max") <= F.col("_limit"))
+    passes = F.col("_limit").isNotNull() & (F.col("_bal") + F.col("_before") + F.col("_payout") > F.col("_limit"))
+    return payouts.withColumns({"_made": within, "_passes": passes})
+
+
 def _cashback_core(requests: DataFrame, transactions: DataFrame, cards: DataFrame,
                    logs: DataFrame) -> DataFrame:
     """Decide cashback requests (request_id, transaction_id, percent).
@@ -220,13 +229,8 @@ def _cashback_core(requests: DataFrame, transactions: DataFrame, cards: DataFram
     attempts = judged.where(F.col("_attempt")).select(
         "request_id", "transaction_id", "card_id", "_bal", "_limit", "_payout",
         F.expr("transaction_id div 1048576").alias("_bucket"))
-    ran = bucketed_prefix(attempts, "card_id", ["transaction_id", "request_id"], "_payout",
-                          "_bucket")
-    within = F.col("_limit").isNull() | (F.col("_bal") + F.col("_before_max") <= F.col("_limit"))
-    ran = ran.select("request_id", within.alias("_made"),
-                     (F.col("_limit").isNotNull()
-                      & (F.col("_bal") + F.col("_before") + F.col("_payout") > F.col("_limit"))
-                      ).alias("_passes"))
+    ran = _within_limits(bucketed_prefix(attempts, "card_id", ["transaction_id", "request_id"], "_payout", "_bucket"))
+    ran = ran.select("request_id", "_made", "_passes")
     out = judged.join(ran, "request_id", "left")
     reason = (F.when(F.col("_static").isNotNull(), F.col("_static"))
               .when(~F.col("_attempt"), "already_paid")
@@ -273,20 +277,23 @@ def cashback_campaign(transactions: DataFrame, cards: DataFrame, logs: DataFrame
                       policy: Policy = DEFAULT_POLICY, log_id_offset: int = 0) -> Change:
     """Cashback at the campaign percent on every successful, unflagged transaction of
     an unblocked card not yet paid. Result: transaction_id, card_id, payout."""
-    cur = current_transactions(transactions.select("id", "from_card_id", "amount", "status",
-                                                   "is_flagged", "recorded_at"))
-    unblocked = cards.where(~F.coalesce(F.col("is_blocked"), F.lit(True))).select(
-        F.col("id").alias("from_card_id"))
+    cur = current_transactions(transactions.select(
+        "id", "from_card_id", "amount", "recorded_at",
+        ((F.col("status") == "success") & (F.col("is_flagged") == F.lit(False))).alias("_earns")))
+    unblocked = (cards.where(~F.coalesce(F.col("is_blocked"), F.lit(True)))
+                 .select(F.col("id").alias("card_id"), F.col("balance").alias("_bal"), F.col("limit_amount").alias("_limit"))
+                 .dropDuplicates(["card_id"]))
     paid = (logs.where(code("event_code") == "cashback_paid")
             .select(F.col("transaction_id").alias("id")).where(F.col("id").isNotNull()))
-    candidates = (cur.where((F.col("status") == "success") & (F.col("is_flagged") == F.lit(False))
-                            & F.col("amount").isNotNull())
-                  .join(unblocked, "from_card_id", "left_semi")
-                  .join(paid, "id", "left_anti"))
-    requests = candidates.select(F.col("id").alias("request_id"), clock(as_of).alias("requested_at"),
-                                 F.col("id").alias("transaction_id"),
-                                 F.lit(policy.cashback_percent).cast("decimal(4,2)").alias("percent"))
-    decided = _cashback_core(requests, transactions, cards, logs)
+    payouts = (cur.where(F.col("_earns") & F.col("amount").isNotNull()).join(paid, "id", "left_anti")
+               .select(F.col("id").alias("transaction_id"), F.col("from_card_id").alias("card_id"),
+                       percent_of("amount", F.lit(policy.cashback_percent).cast("decimal(4,2)")).alias("_payout"))
+               .join(unblocked, "card_id").withColumn("_bucket", F.expr("transaction_id div 1048576")))
+    busy = busy_keys(transactions, "from_card_id", 1 << 16)
+    ran = _within_limits(bucketed_prefix(payouts, "card_id", ["transaction_id"], "_payout", "_bucket", busy))
+    decided = written(ran.where("_made").select(
+        F.col("transaction_id").alias("request_id"), "transaction_id", "card_id", clock(as_of).alias("requested_at"),
+        F.lit(True).alias("accepted"), F.col("_payout").alias("payout"), F.col("_passes").alias("_blocks")), "cashback")
     postings, next_cards, new_logs = _cashback_change(decided, cards, log_id_offset)
     result = decided.where(F.col("accepted")).select("transaction_id", "card_id", "payout")
     return Change(result, {"cards": next_cards}, {"logs": new_logs, "postings": postings})

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import operations
 from bankflow.plans import queries
-from bankflow.sources.tables import SCHEMAS
-from oracle import assert_same, duck
+from bankflow.sources.tables import SCHEMAS, BankTables
+from oracle import assert_same, duck, plan_of
 
 CASES = [
     (queries.emergency_block, operations.EMERGENCY_BLOCK_SQL,
@@ -95,3 +95,12 @@ def test_campaign_pays_once(spark, sf_mid):
     before = t.cards.agg(F.sum("balance")).collect()[0][0]
     after = first.tables["cards"].agg(F.sum("balance")).collect()[0][0]
     assert after - before == total
+
+
+def test_campaign_picks_current_transactions_once(spark, sf_small, monkeypatch):
+    t, calls = BankTables(spark, sf_small), []
+    real = operations.current_transactions
+    monkeypatch.setattr(operations, "current_transactions", lambda rows: calls.append(1) or real(rows))
+    change = operations.cashback_campaign(t.card_transactions, t.cards, t.logs, "2026-07-01 00:00:00")
+    assert len(calls) == 1
+    assert "Exchange" not in plan_of(change.result)
