@@ -77,7 +77,7 @@ def test_estates_loans_and_blocks_see_each_other(spark):
     assert [got[k][2] for k in (0, 2, 3, 4, 6)] == ["empty_estate", "bad_heir", "bad_heir", None, "already_paid"]
     assert got[4][3] == 95 and got[7][3] == 70
     added = {name: rows.collect() for name, rows in change.appends.items()}
-    assert [(r.id, r.amount, r.payment_date) for r in added["scheduled_payments"]][0] == (1001, 110, dt.datetime(2024, 2, 29, 12))
+    assert sorted((r.id, r.amount, r.payment_date) for r in added["scheduled_payments"])[0] == (1001, 110, dt.datetime(2024, 2, 29, 12))
     assert sorted((r.user_id, r.reason) for r in added["blocked_users"]) == [(1, "deceased"), (3, "deceased"), (4, "lost"), (4, "lost")]
     assert len(added["logs"]) == sum(accepted for _, accepted, _, _ in got.values())
     assert {u.id: u.status for u in change.tables["users"].collect()} == {1: "blocked", 2: "active", 3: "blocked", 4: "active"}
