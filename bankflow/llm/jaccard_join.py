@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bankflow.llm.store import written
-from bankflow.llm.words import by_size, distinct_sorted, shingle_hashes, word_hashes
+from bankflow.llm.words import by_size, distinct_sorted, own_copy, shingle_hashes, word_hashes
 from bankflow.operators.graph import connected_components
 
 FACTS = "doc_id long, n long, high long, low long, need long, known long, asked array<long>"
@@ -78,7 +78,7 @@ def shingle_facts(docs: DataFrame, percent: int, size: int, block_hashes: int =
                 low = sets[np.arange(first.sum()) + np.repeat(rows[:-1] - np.cumsum(first) + first, first)]
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])
                         for x in (sets, (sets ^ (sets >> np.uint64(29))) * np.uint64(0x9FB21C651E98DF25))]
-                held.append((part.column("doc_id"), n, first, low, *(s[rows[1:]] - s[rows[:-1]] for s in sums)))
+                held.append((own_copy(part.column("doc_id")), n, first, low, *(s[rows[1:]] - s[rows[:-1]] for s in sums)))
                 hashes += len(low)
                 if hashes > block_hashes:
                     yield _block(held, percent)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.tokens import encoder, releasing
-from bankflow.llm.words import by_size
+from bankflow.llm.words import by_size, own_copy
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "loss_tokens long, sequence_id long, offset long")
@@ -142,13 +142,13 @@ def pack(examples: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limi
         held: list[tuple] = []
         size = 0
         for batch in batches:
-            for part in by_size(batch, "text", 1 << 22):
+            for part in by_size(batch, "text"):
                 ids, bounds = enc.encode(part.column("text"), end_id, specials)
                 losses = np.diff(bounds)
                 if "context" in columns:
                     before, first = enc.encode(part.column("context"), None, specials)
                     ids, bounds = _joined(before, first, ids, bounds)
-                held.append((part.column("doc_id"), ids, np.diff(bounds), losses))
+                held.append((own_copy(part.column("doc_id")), ids, np.diff(bounds), losses))
                 size += len(ids)
                 if size >= block_tokens:
                     for out, sequence in _block(held, limits, cut, sequence):
@@ -198,7 +198,7 @@ def _block(held: list[tuple], limits: Limits, cut: bool, sequence: int):
                 offset += n
             sequence += 1
             tokens += offset
-        if tokens > 1 << 21:
+        if tokens > 1 << 18:
             yield batch(), sequence
             made, tokens = [], 0
     if made:

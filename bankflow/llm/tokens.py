@@ -57,10 +57,11 @@ class Encoder:
         joined = [p for p in pieces if p[:1] == " " and p[1:2] and not p[1:2].isspace()]
         known = set(joined)
         pieces = joined + [p for p in pieces if p not in known]
-        texts = ["".join(joined[i:i + 10_000]) for i in range(0, len(joined), 10_000)]
+        texts = ["".join(joined[i:i + 1_000]) for i in range(0, len(joined), 1_000)]
         texts += pieces[len(joined):]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        flat = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        # The tokenizer's results take far more memory than their ids, so only a few exist at once.
+        flat = np.concatenate([np.array(x.ids, np.uint32) for i in range(0, len(texts), 10)
+                               for x in self.tokenizer.encode_batch_fast(texts[i:i + 10], add_special_tokens=False)])
         ends = np.cumsum([len(p.encode()) for p in pieces])
         stops = np.searchsorted(np.cumsum(self.width[flat]), ends) + 1
         n = len(self.place)

@@ -67,7 +67,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def by_size(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes``, so that the
     working arrays stay small. A single longer text stays whole."""
     offsets = text_buffers(batch.column(column))[1]
@@ -79,6 +79,12 @@ def by_size(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Ite
         start = end
 
 
+def own_copy(values: pa.Array) -> pa.Array:
+    """The same values in memory of their own. A column shares its batch's memory, so keeping
+    a few ids would keep all texts that came with them."""
+    return values.take(pa.array(np.arange(len(values))))
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray = PLAIN) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word of all rows in turn, and the offsets of each row's words."""
     data, offsets = text_buffers(texts)

@@ -1,3 +1,5 @@
+import io
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 from bankflow.llm import packing, token_archive
 from bankflow.llm.separator_scan import document_lengths
 from bankflow.llm.tokens import Encoder
+from bankflow.llm.words import own_copy
 
 
 def plain(tokenizer, texts):
@@ -109,6 +112,32 @@ def test_packing_of_nothing(spark, tokenizer):
     assert packing.pack(documents(spark, []), tokenizer, 1).count() == 0
 
 
+def test_packing_needs_little_more_memory_than_the_ids():
+    sizes = np.full(2_000, 1_000)
+    ids = np.arange(sizes.sum(), dtype=np.uint32)
+    held = [(pa.array(np.arange(len(sizes))), ids, sizes, sizes)]
+    tracemalloc.start()
+    total = sum(pa.compute.sum(rows.column("length")).as_py() for rows, _ in packing._block(held, packing.Limits(), True, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == len(ids) and peak < 3 * ids.nbytes
+
+
+def test_kept_ids_do_not_keep_their_texts():
+    rows = pa.record_batch({"doc_id": pa.array([5, None, 7]), "text": ["x" * 1_000_000] * 3})
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, rows.schema) as stream:
+        stream.write_batch(rows)
+    sent = io.BytesIO(sent.getvalue().to_pybytes())
+    tracemalloc.start()
+    received = pa.ipc.open_stream(sent).read_next_batch()
+    kept = own_copy(received.column("doc_id").slice(1))
+    del received
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept.to_pylist() == [None, 7] and held < 1_000_000
+
+
 def test_separator_scan_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(3)
     want, paths = [], []
